@@ -35,9 +35,15 @@ class Sources:
 
     def table(self, name: str, columns: list[str] | None = None,
               where: Column | None = None) -> DataFrame:
-        """An extract with code padding trimmed, optionally filtered."""
-        df = load(self.spark, self.tables_dir, name, columns)
-        return df.filter(where) if where is not None else df
+        """An extract with code padding trimmed, optionally filtered.
+
+        The filter sees every (trimmed) column, not only the projected ones;
+        Catalyst still prunes the scan to the columns actually used.
+        """
+        df = load(self.spark, self.tables_dir, name)
+        if where is not None:
+            df = df.filter(where)
+        return df.select(*columns) if columns else df
 
     def distinct_records(self, name: str, columns: list[str],
                          where: Column | None = None) -> DataFrame:
