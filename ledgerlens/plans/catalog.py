@@ -7,6 +7,7 @@ one small row per table reaches the driver-side plan.
 
 from __future__ import annotations
 
+import hashlib
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -85,7 +86,8 @@ def catalog_row_counts(spark: SparkSession, database: str) -> DataFrame:
 
 
 def catalog_row_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    database = "ledgerlens_extracts"
+    """Register the extracts of ``tables_dir`` in their own catalog database and count them."""
+    database = "extracts_" + hashlib.sha1(tables_dir.encode()).hexdigest()[:12]
     register_catalog(spark, tables_dir, database)
     return catalog_row_counts(spark, database)
 
