@@ -149,8 +149,13 @@ def overhead_codes(src: Sources) -> DataFrame:
 
 
 def project_key_conflicts(src: Sources) -> DataFrame:
-    """Master keys held by two or more rows, which inflate the approved amount."""
-    master = src.table("projects")
+    """Master keys held by two or more rows, which inflate the approved amount.
+
+    Only the key columns lose their padding; whole rows are compared as stored.
+    """
+    raw = src.raw("projects")
+    master = raw.select(*[F.rtrim(c).alias(c) if c in ("wbs1", "wbs2") else F.col(c)
+                          for c in raw.columns])
     return (master.groupBy("wbs1", "wbs2").agg(
         F.count(F.lit(1)).alias("rows"),
         F.countDistinct(F.struct(*master.columns)).alias("distinct_rows"),
@@ -177,3 +182,83 @@ def overhead_codes_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def project_key_conflicts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return project_key_conflicts(Sources(spark, tables_dir))
+
+
+# Reference SQL (DuckDB) over the raw extracts.
+_ACCT = """CASE WHEN regexp_matches(trim(account), '^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)$')
+  THEN TRY_CAST(trim(account) AS DECIMAL(38,4)) END"""
+_REASON = f"""CASE WHEN wbs1 IS NULL OR trim(wbs1) = '' THEN 'no_project'
+  WHEN amount IS NULL THEN 'no_amount' WHEN ({_ACCT}) IS NULL THEN 'bad_account' END"""
+
+LEDGER_INGEST_SQL = f"""
+SELECT * FROM (SELECT DISTINCT * FROM ledger_lines) WHERE ({_REASON}) IS NULL
+"""
+
+LEDGER_QUARANTINE_SQL = f"""
+SELECT ledger, pkey, {_REASON} AS reason FROM (SELECT DISTINCT * FROM ledger_lines)
+WHERE ({_REASON}) IS NOT NULL
+"""
+
+
+def _quality_sql() -> str:
+    parts = []
+    for table, amount in POSTING_AMOUNTS.items():
+        counts = {
+            "null_project": f"SELECT COUNT(*) FROM {table} WHERE wbs1 IS NULL",
+            "null_phase": f"SELECT COUNT(*) FROM {table} WHERE wbs2 IS NULL",
+            "null_amount": f"SELECT COUNT(*) FROM {table} WHERE {amount} IS NULL",
+            "unknown_project": (
+                f"SELECT COUNT(*) FROM {table} WHERE wbs1 IS NOT NULL AND rtrim(wbs1) NOT IN "
+                "(SELECT rtrim(wbs1) FROM projects WHERE wbs1 IS NOT NULL)"),
+            "repeated_row": (f"SELECT (SELECT COUNT(*) FROM {table}) - "
+                             f"(SELECT COUNT(*) FROM (SELECT DISTINCT * FROM {table}))"),
+        }
+        if table in ("ledger_lines", "expense_entries", "invoice_lines", "receipts"):
+            counts["bad_account"] = f"SELECT COUNT(*) FROM {table} WHERE ({_ACCT}) IS NULL"
+        parts += [f"SELECT '{table}' AS table_name, '{rule}' AS rule, CAST(({q}) AS BIGINT) AS rows"
+                  for rule, q in counts.items()]
+    return "\nUNION ALL\n".join(parts)
+
+
+POSTING_QUALITY_REPORT_SQL = _quality_sql()
+
+DUPLICATE_DELIVERIES_SQL = """
+WITH c AS (SELECT ledger, pkey, COUNT(*) AS copies FROM ledger_lines GROUP BY 1, 2 HAVING COUNT(*) >= 2),
+d AS (SELECT ledger, pkey, COUNT(*) AS variants FROM (SELECT DISTINCT * FROM ledger_lines) GROUP BY 1, 2)
+SELECT c.ledger, c.pkey, c.copies, d.variants = 1 AS identical
+FROM c JOIN d ON c.ledger = d.ledger AND c.pkey = d.pkey
+"""
+
+LATE_POSTINGS_SQL = """
+WITH p AS (SELECT ledger, period, amount,
+                  CAST(floor((epoch(posted_at) - epoch(trans_date)) / 86400) AS INTEGER) AS lag
+           FROM (SELECT DISTINCT * FROM ledger_lines))
+SELECT ledger, period, CAST(SUM(CASE WHEN lag > 30 THEN 1 ELSE 0 END) AS BIGINT) AS late,
+       COUNT(*) AS postings, CAST(SUM(CASE WHEN lag > 30 THEN amount END) AS DECIMAL(38,4)) AS late_amount,
+       MAX(lag) AS max_lag_days
+FROM p GROUP BY 1, 2 HAVING SUM(CASE WHEN lag > 30 THEN 1 ELSE 0 END) > 0
+"""
+
+OVERHEAD_CODES_SQL = """
+WITH c AS (SELECT rtrim(wbs1) AS wbs1 FROM projects UNION SELECT rtrim(wbs1) FROM ledger_lines
+           UNION SELECT rtrim(wbs1) FROM labor),
+m AS (SELECT DISTINCT rtrim(wbs1) AS wbs1 FROM projects WHERE wbs1 IS NOT NULL)
+SELECT c.wbs1,
+       CASE WHEN c.wbs1 IS NULL THEN 'missing'
+            WHEN (regexp_matches(c.wbs1, '^ *[+-]?[0-9]+ *$') AND TRY_CAST(c.wbs1 AS INTEGER) IS NOT NULL)
+                 OR regexp_matches(c.wbs1, '^ *[+-]? *$') THEN 'overhead'
+            ELSE 'real' END AS kind,
+       m.wbs1 IS NOT NULL AS in_master
+FROM c LEFT JOIN m ON c.wbs1 = m.wbs1
+"""
+
+PROJECT_KEY_CONFLICTS_SQL = """
+WITH p AS (SELECT rtrim(wbs1) AS wbs1, rtrim(wbs2) AS wbs2, name, org, status, charge_type, rev_type,
+                  fee, pct_comp, start_date, modified_at FROM projects),
+g AS (SELECT wbs1, wbs2, COUNT(*) AS rows, COUNT(DISTINCT fee) AS fees,
+             CAST(SUM(fee) AS DECIMAL(38,4)) AS fee_total
+      FROM p GROUP BY 1, 2 HAVING COUNT(*) >= 2),
+d AS (SELECT wbs1, wbs2, COUNT(*) AS distinct_rows FROM (SELECT DISTINCT * FROM p) GROUP BY 1, 2)
+SELECT g.wbs1, g.wbs2, g.rows, d.distinct_rows, g.fees, g.fee_total
+FROM g JOIN d ON g.wbs1 = d.wbs1 AND g.wbs2 = d.wbs2
+"""
