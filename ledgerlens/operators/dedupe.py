@@ -14,8 +14,18 @@ from pyspark.sql import functions as F
 
 
 def once_per_key(df: DataFrame, keys: list[str]) -> DataFrame:
-    """Keep one row per key; for exact copies any one of them."""
-    return df.dropDuplicates(keys)
+    """Keep one row per key, for extracts whose rows equal in ``keys`` are copies.
+
+    Copies agree in every column, so the distinct rows of ``df`` (which must
+    contain ``keys``) are exactly one row per key.  Grouping on all columns
+    with no aggregate buffer plans as a hash aggregate; keeping an arbitrary
+    row per key with ``first()`` would fall back to a sort-based aggregate
+    for string columns.
+    """
+    missing = [k for k in keys if k not in df.columns]
+    if missing:
+        raise ValueError(f"key columns {missing} are not in the frame")
+    return df.distinct()
 
 
 def greatest_per_key(df: DataFrame, keys: list[str], order: list[Column | str]) -> DataFrame:

@@ -64,10 +64,14 @@ def master_groups(src: Sources) -> DataFrame:
             .agg(F.sum("fee").alias("approved")))
 
 
-def phase_measures(src: Sources, cutoff: dt.datetime | None = None) -> DataFrame:
-    """Materials, total cost and receivables net per (project, phase), one pass.
-
-    Columns: wbs1, wbs2, materials, total, billed_net, received_net.
+def activity_measures(src: Sources, cutoff: dt.datetime | None = None) -> DataFrame:
+    """Cost and receivables measures per (project, phase) and per project, one pass.
+
+    Columns: wbs1, wbs2, grain ('phase' or 'project'; wbs2 is NULL on project
+    rows), materials, total, billed_net, received_net.  Postings relevant to
+    any measure and labor lines are read once, de-duplicated, unioned and
+    summed by ``rollup(wbs1, wbs2)``, which yields both grains from the same
+    partial aggregates.
     """
     acct = account_number("account")
     cost = F.col("project_cost") == "Y"
@@ -87,10 +91,27 @@ def phase_measures(src: Sources, cutoff: dt.datetime | None = None) -> DataFrame
     labor_part = labor.select("wbs1", "wbs2", none.alias("materials"),
                               labor_cost("reg_amt", "ovt_amt").alias("total"),
                               none.alias("billed_net"), none.alias("received_net"))
-    return (union_all([ledger_part, labor_part]).groupBy("wbs1", "wbs2")
+    sums = (union_all([ledger_part, labor_part]).rollup("wbs1", "wbs2")
             .agg(F.sum("materials").alias("materials"), F.sum("total").alias("total"),
                  F.sum("billed_net").alias("billed_net"),
-                 F.sum("received_net").alias("received_net")))
+                 F.sum("received_net").alias("received_net"),
+                 F.grouping_id().alias("_gid")))
+    return sums.filter(F.col("_gid") < 3).select(
+        "wbs1", F.when(F.col("_gid") == 0, F.col("wbs2")).alias("wbs2"),
+        F.when(F.col("_gid") == 0, F.lit("phase")).otherwise(F.lit("project")).alias("grain"),
+        "materials", "total", "billed_net", "received_net")
+
+
+def phase_measures(src: Sources, cutoff: dt.datetime | None = None) -> DataFrame:
+    """Materials, total cost and receivables net per (project, phase)."""
+    return (activity_measures(src, cutoff).filter(F.col("grain") == "phase")
+            .drop("grain"))
+
+
+def project_measures(src: Sources, cutoff: dt.datetime | None = None) -> DataFrame:
+    """Materials, total cost and receivables net per project, all phases."""
+    return (activity_measures(src, cutoff).filter(F.col("grain") == "project")
+            .drop("grain", "wbs2"))
 
 
 def project_commitments(src: Sources, cutoff: dt.datetime | None = None) -> DataFrame:
@@ -107,19 +128,35 @@ def project_tracking(src: Sources, report_keys: DataFrame | None = None,
     ``report_keys`` holds (wbs1, wbs2) pairs; only master rows named there are
     kept, while their measures still cover every posting.  With ``cutoff``,
     only postings, labor and commitments dated before it contribute.
+
+    Each master group looks up two rows of the single activity aggregate: its
+    own phase and its project.  The lookups are one join followed by a
+    re-grouping of the (small) master rows, so the fact tables are scanned
+    and shuffled once however many grains the result shows.
     """
     groups = master_groups(src)
     if report_keys is not None:
         groups = groups.join(report_keys.select("wbs1", "wbs2").distinct(),
                              ["wbs1", "wbs2"], "left_semi")
-    phases = phase_measures(src, cutoff)
-    receivables = phases.groupBy("wbs1").agg(
-        F.abs(F.sum("billed_net")).alias("billed"),
-        F.abs(F.sum("received_net")).alias("received"))
-    rows = (groups
-            .join(phases.select("wbs1", "wbs2", "materials", "total"), ["wbs1", "wbs2"], "left")
-            .join(receivables, "wbs1", "left")
-            .join(project_commitments(src, cutoff), "wbs1", "left"))
+    group_keys = ["wbs1", "wbs2", "rev_type", "pct_comp", "fee", "approved"]
+    lookups = groups.select(*group_keys, F.explode(F.array(
+        F.struct(F.lit("phase").alias("grain"), F.col("wbs2").alias("key")),
+        F.struct(F.lit("project").alias("grain"), F.lit("").alias("key")))).alias("_lookup"))
+    measures = activity_measures(src, cutoff).select(
+        F.col("wbs1").alias("_wbs1"), F.col("grain").alias("_grain"),
+        F.when(F.col("grain") == "phase", F.col("wbs2")).otherwise(F.lit("")).alias("_key"),
+        "materials", "total", "billed_net", "received_net")
+    matched = lookups.join(measures, (lookups.wbs1 == measures._wbs1)
+                           & (lookups._lookup.grain == measures._grain)
+                           & (lookups._lookup.key == measures._key), "left")
+    on_phase = F.col("_grain") == "phase"
+    on_project = F.col("_grain") == "project"
+    per_group = matched.groupBy(*group_keys).agg(
+        F.max(F.when(on_phase, F.col("materials"))).alias("materials"),
+        F.max(F.when(on_phase, F.col("total"))).alias("total"),
+        F.abs(F.max(F.when(on_project, F.col("billed_net")))).alias("billed"),
+        F.abs(F.max(F.when(on_project, F.col("received_net")))).alias("received"))
+    rows = per_group.join(project_commitments(src, cutoff), "wbs1", "left")
     return rows.select(
         F.col("wbs1").alias("project_number"),
         remove_spaces("wbs2").alias("phase_name"),
@@ -154,7 +191,7 @@ def tracking_as_of_job(spark: SparkSession, tables_dir: str,
 
 
 __all__ = ["project_tracking", "project_tracking_job", "tracking_as_of_job", "master_groups",
-           "phase_measures", "project_commitments", "sort_by_project", "TRACKING_COLUMNS",
+           "activity_measures", "phase_measures", "project_measures", "project_commitments", "sort_by_project", "TRACKING_COLUMNS",
            "MEASURES", "RESULT_MONEY"]
 
 
