@@ -20,7 +20,8 @@ def build_session(master: str = "local[*]", app_name: str = "ledgerlens",
     """Create (or reuse) a session with settings suited to these jobs.
 
     Adaptive execution re-plans joins and coalesces partitions at run time and
-    splits skewed shuffle partitions; the session time zone is pinned to UTC
+    splits skewed shuffle partitions; streaming state is kept in RocksDB;
+    the session time zone is pinned to UTC
     so timestamp_ntz arithmetic is independent of the host.
     """
     builder = (
@@ -32,6 +33,12 @@ def build_session(master: str = "local[*]", app_name: str = "ledgerlens",
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
+        # Streaming state (seen keys, running totals) lives in RocksDB on the
+        # executors' disks rather than on the JVM heap, and is checkpointed
+        # as changelogs.
+        .config("spark.sql.streaming.stateStore.providerClass",
+                "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+        .config("spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled", "true")
     )
     for key, value in (extra or {}).items():
         builder = builder.config(key, value)
@@ -81,3 +88,39 @@ def list_dir(spark: SparkSession, path: str) -> list[str]:
     if not fs.exists(jpath):
         return []
     return sorted(status.getPath().getName() for status in fs.listStatus(jpath))
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small text file atomically: written under a hidden name, then renamed.
+
+    Fails if ``path`` already exists, so two writers cannot both commit it.
+    """
+    fs, jpath = _fs(spark, path)
+    jvm = spark.sparkContext._jvm
+    tmp = jvm.org.apache.hadoop.fs.Path(jpath.getParent(), f".{jpath.getName()}.{uuid.uuid4().hex}")
+    out = fs.create(tmp, False)
+    try:
+        out.write(bytearray(text.encode("utf-8")))
+    finally:
+        out.close()
+    if fs.exists(jpath) or not fs.rename(tmp, jpath):
+        fs.delete(tmp, False)
+        raise FileExistsError(path)
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The whole content of a small text file."""
+    fs, jpath = _fs(spark, path)
+    stream = fs.open(jpath)
+    try:
+        jvm = spark.sparkContext._jvm
+        data = jvm.org.apache.commons.io.IOUtils.toByteArray(stream)
+    finally:
+        stream.close()
+    return bytes(data).decode("utf-8")
+
+
+def remove_own(spark: SparkSession, path: str) -> None:
+    """Delete a folder this process wrote itself earlier in the same run."""
+    fs, jpath = _fs(spark, path)
+    fs.delete(jpath, True)
