@@ -33,6 +33,7 @@ from ledgerlens.operators.dedupe import union_all
 from ledgerlens.session import scratch_path
 from ledgerlens.sinks import write_table
 from ledgerlens.sources.accounts import Sources
+from ledgerlens.sources.database import land_tables
 
 TRACKING_COLUMNS = [
     "project_number", "phase_name", "approved_po_amount", "materials_spent",
@@ -176,9 +177,13 @@ def sort_by_project(df: DataFrame) -> DataFrame:
 
 
 def project_tracking_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Compute the tracking result and store it as a Parquet table."""
-    result = project_tracking(Sources(spark, tables_dir))
-    return write_table(result, scratch_path(spark, "project_tracking"))
+    """The tracking result over a folder of extracts."""
+    return project_tracking(Sources(spark, tables_dir))
+
+
+def store_tracking(spark: SparkSession, tables_dir: str, path: str) -> DataFrame:
+    """Compute the tracking result, store it as a Parquet table at ``path`` and return it."""
+    return write_table(project_tracking(Sources(spark, tables_dir)), path)
 
 
 TRACKING_AS_OF_DEFAULT = dt.datetime(2024, 7, 1)
@@ -190,7 +195,8 @@ def tracking_as_of_job(spark: SparkSession, tables_dir: str,
     return project_tracking(Sources(spark, tables_dir), cutoff=cutoff)
 
 
-__all__ = ["project_tracking", "project_tracking_job", "tracking_as_of_job", "master_groups",
+__all__ = ["project_tracking", "project_tracking_job", "store_tracking", "tracking_as_of_job",
+           "tracking_from_database", "master_groups",
            "activity_measures", "phase_measures", "project_measures", "project_commitments", "sort_by_project", "TRACKING_COLUMNS",
            "MEASURES", "RESULT_MONEY"]
 
@@ -242,3 +248,9 @@ LEFT JOIN tot ON tot.wbs1 = g.wbs1 AND tot.wbs2 = g.wbs2
 LEFT JOIN inv ON inv.wbs1 = g.wbs1
 LEFT JOIN com ON com.wbs1 = g.wbs1
 """
+
+
+def tracking_from_database(spark: SparkSession, url: str, properties: dict[str, str],
+                           landing_dir: str, partitions: int = 64) -> DataFrame:
+    """The tracking result computed from tables read in parallel from the database."""
+    return project_tracking_job(spark, land_tables(spark, url, landing_dir, partitions, properties))
