@@ -75,34 +75,35 @@ QUALITY_RULES = ("null_project", "null_phase", "null_amount", "unknown_project",
 
 
 def _rule_counts(src: Sources, name: str, master_codes: DataFrame) -> DataFrame:
-    """(table_name, rule, rows) for one posting table.
+    """(table_name, rule, rows) for one posting table, from one scan.
 
-    Rows are first counted per trimmed project code (map-side partial
-    aggregation), and only those per-code counts meet the master codes.
+    Whole rows are first counted (map-side partial aggregation collapses a
+    hot group of copies), then those distinct rows are counted per trimmed
+    project code, weighted by their copies; only the per-code counts meet
+    the master codes.
     """
     raw = src.raw(name)
     rules = [r for r in QUALITY_RULES if r != "bad_account" or "account" in raw.columns]
 
     def flag(condition):
-        return F.sum(F.when(condition, 1).otherwise(0))
+        return F.sum(F.when(condition, F.col("c")).otherwise(0))
 
-    per_code_aggs = [F.count(F.lit(1)).alias("n"),
+    distinct_rows = raw.groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("c"))
+    per_code_aggs = [F.sum("c").alias("n"),
                      flag(F.col("wbs2").isNull()).alias("null_phase"),
-                     flag(F.col(POSTING_AMOUNTS[name]).isNull()).alias("null_amount")]
+                     flag(F.col(POSTING_AMOUNTS[name]).isNull()).alias("null_amount"),
+                     F.sum(F.col("c") - 1).alias("repeated_row")]
     if "bad_account" in rules:
         per_code_aggs.append(flag(account_number("account").isNull()).alias("bad_account"))
-    per_code = raw.groupBy(F.rtrim("wbs1").alias("code")).agg(*per_code_aggs)
+    per_code = distinct_rows.groupBy(F.rtrim("wbs1").alias("code")).agg(*per_code_aggs)
     known = per_code.join(master_codes.withColumn("_known", F.lit(True)), "code", "left")
-    totals = known.agg(
+    both = known.agg(
         F.sum(F.when(F.col("code").isNull(), F.col("n")).otherwise(0)).alias("null_project"),
         F.sum("null_phase").alias("null_phase"), F.sum("null_amount").alias("null_amount"),
         F.sum(F.when(F.col("code").isNotNull() & F.col("_known").isNull(), F.col("n")).otherwise(0))
         .alias("unknown_project"),
+        F.sum("repeated_row").alias("repeated_row"),
         *([F.sum("bad_account").alias("bad_account")] if "bad_account" in rules else []))
-    copies = (raw.groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("c"))
-              .agg(F.sum(F.col("c") - 1).alias("repeated_row")))
-    both = totals.unionByName(copies, allowMissingColumns=True).agg(
-        *[F.max(r).alias(r) for r in rules])
     stack = "stack({n}, {pairs}) as (rule, rows)".format(
         n=len(rules), pairs=", ".join(f"'{r}', cast(coalesce({r}, 0) as bigint)" for r in rules))
     return both.selectExpr(f"'{name}' as table_name", stack)

@@ -5,7 +5,7 @@ postings, ``entered_at`` for timesheet lines).  Deliveries are applied in day
 order; each inserts rows with a new key and replaces the stored row of a key
 it carries again, so the final table holds one row per key, as stored.
 
-Consecutive deliveries are applied together: for every key the row of the
+Consecutive pending deliveries are applied together: for every key the row of the
 latest delivery in the group wins, which is the state that applying them one
 by one would leave.  Each group is one merge into a ``KeyedTable`` and is
 committed with the days it covers, so a restarted run skips the days already
@@ -25,7 +25,9 @@ from ledgerlens.operators.keyed_table import KeyedTable
 from ledgerlens.session import scratch_path
 from ledgerlens.sources.tables import SCHEMAS, read_table
 
-DELIVERIES_PER_MERGE = 128
+# Deliveries applied per merge; None applies every pending day in one merge,
+# which rewrites the target once however long the backlog is.
+DELIVERIES_PER_MERGE: int | None = None
 _DAY = "_delivery_day"
 
 
@@ -40,20 +42,24 @@ def _one_day_after(day: dt.date) -> dt.datetime:
 
 
 def merge_deliveries(rows: DataFrame, stamp: str, table: KeyedTable,
-                     per_merge: int = DELIVERIES_PER_MERGE,
+                     per_merge: int | None = DELIVERIES_PER_MERGE,
                      stop_after: int | None = None) -> KeyedTable:
     """Apply the not yet committed deliveries of ``rows`` to ``table`` in day order.
 
-    ``stop_after`` ends the run after that many merges, as an operator
-    stopping the job would; calling again resumes with the next day.
+    Each merge costs one rewrite of the target, so a backlog is best applied
+    whole (``per_merge=None``); a bound on ``per_merge`` trades rewrites for
+    smaller commits.  ``stop_after`` ends the run after that many merges, as
+    an operator stopping the job would; calling again resumes with the next
+    day.
     """
     done = set(table.committed_tags())
     pending = [d for d in delivery_days(rows, stamp) if d.isoformat() not in done]
+    step = per_merge or max(len(pending), 1)
     merges = 0
-    for start in range(0, len(pending), per_merge):
+    for start in range(0, len(pending), step):
         if stop_after is not None and merges >= stop_after:
             break
-        days = pending[start:start + per_merge]
+        days = pending[start:start + step]
         # Range bounds on the raw stamp reach the Parquet row-group filter.
         window = (F.col(stamp) >= dt.datetime.combine(days[0], dt.time())) & (
             F.col(stamp) < _one_day_after(days[-1]))
@@ -73,7 +79,7 @@ def labor_table(spark: SparkSession, path: str) -> KeyedTable:
 
 
 def upsert_ledger(spark: SparkSession, tables_dir: str, target: str,
-                  per_merge: int = DELIVERIES_PER_MERGE, stop_after: int | None = None) -> DataFrame:
+                  per_merge: int | None = DELIVERIES_PER_MERGE, stop_after: int | None = None) -> DataFrame:
     """Merge the ledger deliveries into the postings table at ``target``."""
     rows = read_table(spark, tables_dir, "ledger_lines")
     return merge_deliveries(rows, "posted_at", ledger_table(spark, target),
@@ -81,7 +87,7 @@ def upsert_ledger(spark: SparkSession, tables_dir: str, target: str,
 
 
 def upsert_labor(spark: SparkSession, tables_dir: str, target: str,
-                 per_merge: int = DELIVERIES_PER_MERGE, stop_after: int | None = None) -> DataFrame:
+                 per_merge: int | None = DELIVERIES_PER_MERGE, stop_after: int | None = None) -> DataFrame:
     """Merge the timesheet deliveries into the labor table at ``target``."""
     rows = read_table(spark, tables_dir, "labor")
     return merge_deliveries(rows, "entered_at", labor_table(spark, target),
