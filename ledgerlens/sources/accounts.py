@@ -10,7 +10,10 @@ gives the same rows and shuffles less.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerlens.operators.dedupe import once_per_key
 from ledgerlens.sources.tables import load, read_table
@@ -23,11 +26,19 @@ COPY_KEYS = {
 
 
 class Sources:
-    """The accounting extracts of one folder, read lazily per job."""
+    """The accounting extracts of one folder, read lazily per job.
+
+    With ``projects`` set, every cleaned table that has a project code keeps
+    only rows of those projects (codes compared without trailing blanks), so
+    each report built on these sources is limited to the listed projects.
+    The filter is applied right after the scan, before any shuffle.
+    """
 
-    def __init__(self, spark: SparkSession, tables_dir: str):
+    def __init__(self, spark: SparkSession, tables_dir: str,
+                 projects: Sequence[str] | None = None):
         self.spark = spark
         self.tables_dir = tables_dir
+        self.projects = [p.rstrip() for p in projects] if projects is not None else None
 
     def raw(self, name: str, columns: list[str] | None = None) -> DataFrame:
         """An extract as stored: declared schema, no trimming."""
@@ -41,6 +52,8 @@ class Sources:
         Catalyst still prunes the scan to the columns actually used.
         """
         df = load(self.spark, self.tables_dir, name)
+        if self.projects is not None and "wbs1" in df.columns:
+            df = df.filter(F.col("wbs1").isin(self.projects))
         if where is not None:
             df = df.filter(where)
         return df.select(*columns) if columns else df
