@@ -8,11 +8,14 @@ from ledgerlens.session import path_exists
 
 # CSV dialect of the exported files: comma separated, double quotes doubled
 # inside quoted fields, NULL as an empty field and '' as a quoted empty field.
+# Leading and trailing blanks of values are kept as they are.
 CSV_WRITE_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "nullValue": "",
-                     "emptyValue": '""', "lineSep": "\n"}
+                     "emptyValue": '""', "lineSep": "\n", "ignoreLeadingWhiteSpace": "false",
+                     "ignoreTrailingWhiteSpace": "false"}
 # Reading back: an unquoted empty field is NULL, a quoted one is ''.
 CSV_READ_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "multiLine": "true",
-                    "nullValue": "\u0001", "emptyValue": ""}
+                    "nullValue": "\u0001", "emptyValue": "", "ignoreLeadingWhiteSpace": "false",
+                    "ignoreTrailingWhiteSpace": "false"}
 
 
 def write_table(df: DataFrame, path: str) -> DataFrame:
