@@ -70,3 +70,28 @@ def test_append_table_takes_each_batch_once(spark, tmp_path):
     assert not table.append(spark.createDataFrame([("x", 1)], SCHEMA), 0)
     assert table.append(spark.createDataFrame([("y", 2)], SCHEMA), 1)
     assert sorted(table.read().collect()) == [("x", 1), ("y", 2)]
+
+
+def test_keyed_table_ignores_a_version_left_uncommitted(spark, tmp_path):
+    path = str(tmp_path / "kt")
+    table = KeyedTable(spark, path, ["k"], SCHEMA)
+    table.merge(spark.createDataFrame([("x", 1)], SCHEMA), ["b0"])
+    # A run that stopped after writing its version but before its commit.
+    spark.createDataFrame([("x", 500), ("junk", 0)], SCHEMA).write.parquet(
+        f"{path}/v000000002-stopped")
+    restarted = KeyedTable(spark, path, ["k"], SCHEMA)
+    assert sorted(restarted.read().collect()) == [("x", 1)]
+    restarted.merge(spark.createDataFrame([("y", 2)], SCHEMA), ["b1"])
+    assert sorted(restarted.read().collect()) == [("x", 1), ("y", 2)]
+    assert restarted.version() == 2
+
+
+def test_upsert_rerun_after_completion_changes_nothing(spark, data_dir, tmp_path):
+    tables = str(data_dir / "odd")
+    target = str(tmp_path / "labor")
+    first = upsert.upsert_labor(spark, tables, target).collect()
+    table = upsert.labor_table(spark, target)
+    version = table.version()
+    again = upsert.upsert_labor(spark, tables, target)
+    assert table.version() == version
+    assert sorted(again.collect()) == sorted(first)
