@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.operators.dedupe import once_per_key
-from ledgerlens.sources.tables import load, read_table
+from ledgerlens.sources.tables import read_table, trim_codes
 
 # Columns whose equal values mark copies of one record, per extract.
 COPY_KEYS = {
@@ -40,6 +40,19 @@ class Sources:
         self.tables_dir = tables_dir
         self.projects = [p.rstrip() for p in projects] if projects is not None else None
 
+    def _project_range(self) -> Column:
+        """A range on the stored code holding every padded form of the listed codes.
+
+        A stored code equal to a listed one after trailing blanks are removed
+        starts with it, so it lies between the smallest listed code and the
+        largest followed by the highest character.  Range comparisons on the
+        raw column reach the Parquet scan and skip row groups outside it.
+        """
+        if not self.projects:
+            return F.lit(False)
+        return ((F.col("wbs1") >= F.lit(min(self.projects)))
+                & (F.col("wbs1") <= F.lit(max(self.projects) + "\U0010ffff")))
+
     def raw(self, name: str, columns: list[str] | None = None) -> DataFrame:
         """An extract as stored: declared schema, no trimming."""
         return read_table(self.spark, self.tables_dir, name, columns)
@@ -51,8 +64,12 @@ class Sources:
         The filter sees every (trimmed) column, not only the projected ones;
         Catalyst still prunes the scan to the columns actually used.
         """
-        df = load(self.spark, self.tables_dir, name)
-        if self.projects is not None and "wbs1" in df.columns:
+        df = read_table(self.spark, self.tables_dir, name)
+        listed = self.projects is not None and "wbs1" in df.columns
+        if listed:
+            df = df.filter(self._project_range())
+        df = trim_codes(df)
+        if listed:
             df = df.filter(F.col("wbs1").isin(self.projects))
         if where is not None:
             df = df.filter(where)
