@@ -176,16 +176,16 @@ def sort_by_project(df: DataFrame) -> DataFrame:
     return df.orderBy("project_number", "phase_name")
 
 
-def project_tracking_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The tracking result over a folder of extracts."""
-    return project_tracking(Sources(spark, tables_dir))
-
-
 def store_tracking(spark: SparkSession, tables_dir: str, path: str) -> DataFrame:
     """Compute the tracking result, store it as a Parquet table at ``path`` and return it."""
     return write_table(project_tracking(Sources(spark, tables_dir)), path)
 
 
+def project_tracking_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Compute the tracking result and store it as a table below the checkpoint folder."""
+    return store_tracking(spark, tables_dir, scratch_path(spark, "project_tracking"))
+
+
 TRACKING_AS_OF_DEFAULT = dt.datetime(2024, 7, 1)
 
 
