@@ -94,3 +94,14 @@ def test_reports_come_out_in_their_stated_order(spark, data_dir):
     assert keys == sorted(keys)
     inventory = [(r.table_name, r.row_count) for r in catalog.table_inventory(spark, tables).collect()]
     assert inventory == sorted(inventory, key=lambda t: (-t[1], t[0]))
+
+
+def test_records_are_numbered_by_file_position(spark):
+    # Made-up file: CRLF and LF line ends, a quoted field holding a line break,
+    # a blank line, and a file with nothing after its preamble.
+    content = 'p0\r\np1\np2\r\np3\r\na,"two\nlines",c\r\n\r\nlast,"x ""quoted"""\n'
+    exports = spark.createDataFrame([("f.csv", content), ("g.csv", "p0\np1\np2\np3\n"),
+                                     ("h.csv", None)], "path string, content string")
+    rows = sorted((r.path, r.record_no, r.cells) for r in report_records(exports).collect())
+    assert rows == [("f.csv", 4, ["a", "two\nlines", "c"]), ("f.csv", 5, []),
+                    ("f.csv", 6, ["last", 'x "quoted"'])]
