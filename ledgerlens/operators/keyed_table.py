@@ -20,6 +20,7 @@ import json
 import uuid
 from functools import reduce
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -75,7 +76,18 @@ class KeyedTable:
         if head is not None and tags and tags[0] in head["tags"]:
             return False
         version = head["version"] if head else 0
-        rows = batch.select(*[f.name for f in self.schema.fields])
+        # The batch is read twice (its keys, its rows); keeping it once on the
+        # executors (spilling to disk) avoids computing it twice.
+        rows = batch.select(*[f.name for f in self.schema.fields]).persist(
+            StorageLevel.MEMORY_AND_DISK)
+        try:
+            self._write_next(rows, head, version, tags)
+        finally:
+            rows.unpersist()
+        return True
+
+    def _write_next(self, rows: DataFrame, head: dict | None, version: int,
+                    tags: list[str]) -> None:
         stored = self.read()
         if head is None:
             merged = rows
@@ -96,4 +108,3 @@ class KeyedTable:
             if path_exists(self.spark, previous):
                 remove_own(self.spark, previous)
         self._written.append(folder)
-        return True
