@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.codes import account_number, is_overhead_code
+from ledgerlens.operators.dedupe import once_per_key
 from ledgerlens.session import scratch_path
 from ledgerlens.sinks import committed
 from ledgerlens.sources.accounts import Sources
@@ -32,7 +33,7 @@ def quarantine_reason(df: DataFrame) -> F.Column:
 
 def classify_postings(src: Sources) -> DataFrame:
     """Distinct stored postings with their quarantine reason (NULL if valid)."""
-    postings = src.raw("ledger_lines").dropDuplicates(["ledger", "pkey"])
+    postings = once_per_key(src.raw("ledger_lines"), ["ledger", "pkey"])
     return postings.withColumn("reason", quarantine_reason(postings))
 
 
