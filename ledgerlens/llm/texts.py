@@ -8,10 +8,14 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 
+import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerlens.session import scratch_path
+
 LETTERS_AND_DIGITS = bytes(
     c if 0x30 <= c <= 0x39 or 0x61 <= c <= 0x7A or c >= 0x80 else 0x20 for c in range(256))
 
@@ -73,3 +77,41 @@ def _fields(schema: str):
 def _arrow_type(dtype) -> pa.DataType:
     from pyspark.sql.pandas.types import to_arrow_type
     return to_arrow_type(dtype)
+
+
+class WordHashes(dict):
+    """64-bit hashes of words, remembered up to a fixed number of words."""
+
+    REMEMBERED = 500_000
+
+    def __missing__(self, word: bytes) -> int:
+        self[word] = value = xxhash.xxh3_64_intdigest(word)
+        return value
+
+    def of(self, words: list[bytes]) -> np.ndarray:
+        """One unsigned 64-bit hash per word."""
+        if len(self) > self.REMEMBERED:
+            self.clear()
+        return np.fromiter(map(self.__getitem__, words), dtype=np.uint64, count=len(words))
+
+
+_FACTOR, _MIX = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xD6E8FEB86659FD93)
+
+
+def run_hashes(values: np.ndarray, size: int) -> np.ndarray:
+    """A 64-bit hash of every run of ``size`` consecutive values."""
+    count = len(values) - size + 1
+    if count <= 0:
+        return np.zeros(0, np.uint64)
+    total = np.zeros(count, np.uint64)
+    for offset in range(size):
+        total = total * _FACTOR + values[offset:offset + count]
+    total = (total ^ (total >> np.uint64(32))) * _MIX
+    return total ^ (total >> np.uint64(29))
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written once below the shared checkpoint folder and read back."""
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
