@@ -6,13 +6,15 @@ operation, and every byte of a non-ASCII character belongs to a word.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import StructType
 
 from ledgerlens.session import scratch_path
 
@@ -35,18 +37,22 @@ def utf8(column: str = "text") -> Column:
     return F.coalesce(F.col(column).cast("binary"), F.lit(b"")).alias(column)
 
 
-def map_texts(docs: DataFrame, function: Callable[[object, bytes], tuple], schema: str) -> DataFrame:
-    """Apply ``function(doc_id, text) -> row`` to every document; only these two columns are read."""
-    target = pa.schema([(f.name, _arrow_type(f.dataType)) for f in _fields(schema)])
+def map_rows(df: DataFrame, function: Callable[..., Iterable[tuple]], schema: str) -> DataFrame:
+    """Apply ``function(*columns) -> rows`` to every row of ``df``, in Arrow batches."""
+    target = pa.schema([(f.name, to_arrow_type(f.dataType)) for f in StructType.fromDDL(schema).fields])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids, texts = (batch.column(i).to_pylist() for i in (0, 1))
-            if rows := [function(i, t) for i, t in zip(ids, texts, strict=True)]:
-                columns = zip(*rows, strict=True)
+            given = zip(*(c.to_pylist() for c in batch.columns), strict=True)
+            if rows := [row for values in given for row in function(*values)]:
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(c, type=f.type) for c, f in zip(columns, target, strict=True)], schema=target)
-    return docs.select("doc_id", utf8()).mapInArrow(run, schema)
+                    [pa.array(c, type=f.type) for c, f in zip(zip(*rows, strict=True), target, strict=True)], schema=target)
+    return df.mapInArrow(run, schema)
+
+
+def map_texts(docs: DataFrame, function: Callable[[object, bytes], tuple], schema: str) -> DataFrame:
+    """Apply ``function(doc_id, text) -> row`` to every document; only these two columns are read."""
+    return map_rows(docs.select("doc_id", utf8()), lambda doc_id, text: [function(doc_id, text)], schema)
 
 
 def rewrite_texts(docs: DataFrame, function: Callable[[bytes], bytes | None]) -> DataFrame:
@@ -69,16 +75,6 @@ def rewrite_texts(docs: DataFrame, function: Callable[[bytes], bytes | None]) ->
     return docs.mapInArrow(run, docs.schema)
 
 
-def _fields(schema: str):
-    from pyspark.sql.types import StructType
-    return StructType.fromDDL(schema).fields
-
-
-def _arrow_type(dtype) -> pa.DataType:
-    from pyspark.sql.pandas.types import to_arrow_type
-    return to_arrow_type(dtype)
-
-
 class WordHashes(dict):
     """64-bit hashes of words, remembered up to a fixed number of words."""
 
