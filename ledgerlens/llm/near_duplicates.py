@@ -1,11 +1,13 @@
 """Near-duplicate documents: banded MinHash, odd sketches, exact confirmation.
 
 1. Each document's set of word shingles is reduced to a MinHash signature, whose
-   bands are bucket keys, and to an odd sketch: the signature folded into a
-   parity bitmap.  Documents with equal sets form one class.
+   bands are bucket keys, and to odd sketches: the signature and the set itself
+   folded into parity bitmaps.  Documents with equal sets form one class.
 2. In every bucket each class is paired with the bucket's smallest document.
-   The number of bits in which two sketches differ estimates their similarity;
-   pairs far below the limit are dropped, the rest is confirmed on full sets.
+   The number of bits in which two signature sketches differ estimates their
+   similarity; that of two set sketches never exceeds the number of shingles
+   they don't share.  Pairs beyond either bound are dropped, the rest is
+   confirmed on full sets.
 3. Buckets whose classes are still in different components are compared in full,
    in blocks of bounded size: only pairs across components whose sketches agree
    leave a task, and they are confirmed in the same way.
@@ -28,7 +30,7 @@ from ledgerlens.llm.texts import WordHashes, map_texts, read_table, run_hashes,
 #: Bands and values in a band.  A pair at similarity 0.85 misses every band once in
 #: 100,000 pairs, one at 0.8 once in 3,000.
 BANDS, BAND_VALUES = 20, 5
-SKETCH_BITS = 512
+SKETCH_BITS, SET_SKETCH_BITS = 512, 1024
 #: How far a sketch may underestimate the similarity of a pair that is still confirmed.
 SKETCH_MARGIN = 0.2
 #: Largest bucket that is compared by a join; larger ones are compared in blocks.
@@ -50,18 +52,23 @@ def shingle_set(text: bytes, size: int) -> np.ndarray:
     return np.unique(run_hashes(words, min(size, len(words)) or 1))
 
 
-def signature(shingles: np.ndarray) -> tuple[int, list[int], list[int]]:
-    """Class number, band keys and odd sketch of a non-empty shingle set."""
+def _parity(positions: np.ndarray, bits: int) -> list[int]:
+    """Bitmap of the positions that occur an odd number of times."""
+    return np.packbits(np.bincount(positions.astype(np.int64), minlength=bits) & 1).view(np.int64).tolist()
+
+
+def signature(shingles: np.ndarray) -> tuple[int, list[int], dict]:
+    """Class number, band keys and odd sketches of a non-empty shingle set."""
     smallest = np.full(BANDS * BAND_VALUES, np.uint64(2**64 - 1))
     for part in range(0, len(shingles), 4096):
         smallest = np.minimum(smallest, (shingles[part:part + 4096] * _SCALE + _SHIFT).min(axis=1))
     mixed = (smallest ^ (smallest >> np.uint64(31))).reshape(BANDS, BAND_VALUES) * _BAND_SCALE
     keys = mixed.sum(axis=1, dtype=np.uint64) * np.uint64(BANDS) + np.arange(BANDS, dtype=np.uint64)
-    bits = (smallest * _BIT_SCALE) >> np.uint64(64 - 9)
-    odd = np.packbits(np.bincount(bits.astype(np.int64), minlength=SKETCH_BITS) & 1).view(np.int64)
+    sketches = {"size": len(shingles), "values": _parity((smallest * _BIT_SCALE) % np.uint64(SKETCH_BITS * 127) // np.uint64(127), SKETCH_BITS),
+                "members": _parity(shingles >> np.uint64(64 - 10), SET_SKETCH_BITS)}
     weights = np.arange(1, 2 * len(shingles), 2, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)
     total = ((shingles ^ (shingles >> np.uint64(33))) * (weights | np.uint64(1))).sum(dtype=np.uint64)
-    return int(total.view(np.int64)), keys.view(np.int64).tolist(), odd.tolist()
+    return int(total.view(np.int64)), keys.view(np.int64).tolist(), sketches
 
 
 def differing_bits(similarity: float) -> int:
@@ -69,15 +76,21 @@ def differing_bits(similarity: float) -> int:
     return int(SKETCH_BITS / 2 * (1 - np.exp(-4 * BANDS * BAND_VALUES * (1 - similarity) / SKETCH_BITS)))
 
 
-def _differing(a: Column, b: Column) -> Column:
-    return F.aggregate(F.zip_with(a, b, lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda n, x: n + x)
+def _agree(a: str, b: str, percent: int) -> Column:
+    """Whether the sketches in the columns ``a`` and ``b`` allow the similarity."""
+    def differing(part: str) -> Column:
+        return F.aggregate(F.zip_with(F.col(a)[part], F.col(b)[part], lambda x, y: F.bit_count(x.bitwiseXOR(y))),
+                           F.lit(0), lambda n, x: n + x)
+    sizes = F.col(a)["size"] + F.col(b)["size"]
+    return ((differing("members") * (100 + percent) <= sizes * (100 - percent))
+            & (differing("values") <= differing_bits(percent / 100 - SKETCH_MARGIN)))
 
 
 def _confirmed(pairs: DataFrame, classes: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
     """Those of the class ``pairs`` whose sketches agree and whose full sets are similar enough."""
     sketches = classes.select("node", "sketch")
     near = (pairs.join(sketches.toDF("a", "sketch_a"), "a").join(sketches.toDF("b", "sketch_b"), "b")
-            .where(_differing(F.col("sketch_a"), F.col("sketch_b")) <= differing_bits(percent / 100 - SKETCH_MARGIN))
+            .where(_agree("sketch_a", "sketch_b", percent))
             .select("a", "b"))
     near = stored(near, "similar-pairs")
     wanted = near.select(F.explode(F.array("a", "b")).alias("node")).distinct()
@@ -108,7 +121,7 @@ def _across_components(buckets: DataFrame, classes: DataFrame, roots: DataFrame,
     few = rows.where("blocks IS NULL").select("key", "node", "root", "sketch")
     other = few.toDF("key", "b", "root_b", "sketch_b")
     joined = few.join(other, (few["key"] == other["key"]) & (few["node"] < F.col("b")) & (few["root"] != F.col("root_b"))
-                      & (_differing(F.col("sketch"), F.col("sketch_b")) <= limit)).select(F.col("node").alias("a"), "b")
+                      & _agree("sketch", "sketch_b", percent)).select(F.col("node").alias("a"), "b")
     rows = rows.where("blocks IS NOT NULL")
     # Every block meets every other block in one task of its own.
     rows = rows.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
@@ -116,11 +129,15 @@ def _across_components(buckets: DataFrame, classes: DataFrame, roots: DataFrame,
                        F.greatest("block", "other").alias("high"))
 
     def compare(frame: pd.DataFrame) -> pd.DataFrame:
-        sketches = np.stack(frame["sketch"].to_numpy()).astype(np.int64).view(np.uint64)
+        values, members = (np.stack([s[part] for s in frame["sketch"]]).astype(np.int64).view(np.uint64)
+                           for part in ("values", "members"))
+        sizes = np.array([s["size"] for s in frame["sketch"]])
         node, root, block = (frame[c].to_numpy() for c in ("node", "root", "block"))
         found, one_block = [], frame["low"].iat[0] == frame["high"].iat[0]
         for i in range(len(node) - 1):
-            near = np.bitwise_count(sketches[i] ^ sketches[i + 1:]).sum(axis=1) <= limit
+            near = np.bitwise_count(values[i] ^ values[i + 1:]).sum(axis=1) <= limit
+            near &= (np.bitwise_count(members[i] ^ members[i + 1:]).sum(axis=1, dtype=np.int64) * (100 + percent)
+                     <= (sizes[i] + sizes[i + 1:]) * (100 - percent))
             near &= (root[i] != root[i + 1:]) & (one_block | (block[i] != block[i + 1:]))
             found += [(node[i], other) for other in node[i + 1:][near]]
         return pd.DataFrame(found, columns=["a", "b"], dtype=np.int64)
@@ -141,7 +158,8 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
         shingles = shingle_set(text, shingle_words)
         return (doc_id, len(shingles), *(signature(shingles) if len(shingles) else (None, None, None)))
     signed = stored(map_texts(docs, sign, "doc_id bigint, n_shingles bigint, node bigint, keys array<bigint>, "
-                                          "sketch array<bigint>"), "signatures")
+                                          "sketch struct<size: bigint, values: array<bigint>, members: array<bigint>>"),
+                    "signatures")
     with_words = signed.where("node IS NOT NULL")
     first = F.min_by(F.struct("keys", "sketch"), F.coalesce("doc_id", F.lit(2**63 - 1)))
     classes = stored(with_words.groupBy("node").agg(F.min("doc_id").alias("doc_id"), first.alias("first"))
