@@ -19,7 +19,7 @@ from ledgerlens.llm.texts import WordHashes, map_rows, read_table
 
 #: Words of a phrase.
 PHRASE_WORDS = 13
-_GRAM = 4
+_GRAM = 8
 #: Distinct snippets whose phrases share one automaton.
 SHARD = 5_000
 _NO_ID = 2**63 - 1
@@ -50,7 +50,10 @@ def first_documents(size: int) -> Callable[[list[tuple]], Iterable[list[int]]]:
 def repeated_phrases(docs: DataFrame, size: int = PHRASE_WORDS) -> DataFrame:
     """``row``, ``covered``: word ranges of each document that lie in phrases of earlier documents."""
     snippets = repeated_snippets(docs, _elements, size, _GRAM)
-    judged = judged_by_anchor(snippets, first_documents(size), "array<bigint>", SHARD)
+
+    def alone(snippet: bytes, first: int | None, n: int) -> list[int]:
+        return [_NO_ID if first is None else first] * (snippet.count(b" ") + 2 - size)
+    judged = judged_by_anchor(snippets, first_documents(size), alone, "array<bigint>", SHARD)
     earlier = F.transform("verdict", lambda first, i: F.when(first < F.col("doc_id"), F.col("start") + i))
     return (judged.select("row", F.array_compact(earlier).alias("starts")).where("size(starts) > 0")
             .groupBy("row").agg(F.array_distinct(F.flatten(F.collect_list("starts"))).alias("starts")))

@@ -83,12 +83,13 @@ def repeated_snippets(docs: DataFrame, elements: Callable[[bytes], tuple[np.ndar
                   .withColumn("key", F.xxhash64("anchor", "snippet")), "snippets")
 
 
-def judged_by_anchor(snippets: DataFrame, judge: Callable[[list[tuple]], Iterable[object]], verdict: str,
-                     shard: int) -> DataFrame:
+def judged_by_anchor(snippets: DataFrame, judge: Callable[[list[tuple]], Iterable[object]],
+                     alone: Callable[[bytes, int, int], object], verdict: str, shard: int) -> DataFrame:
     """Verdicts on distinct snippets: ``row``, ``start``, ``verdict`` for every snippet.
 
     ``judge`` gets all distinct snippets of some anchors, about ``shard`` of them,
-    as (snippet, smallest doc_id, occurrences), and gives a verdict for each.
+    as (snippet, smallest doc_id, occurrences), and gives a verdict for each.  A
+    snippet that shares its anchor with no other one is left to ``alone``.
     """
     distinct = (snippets.groupBy("anchor", "key").agg(F.min("doc_id").alias("first"), F.count("*").alias("n"),
                                                       F.first("snippet").alias("snippet")))
@@ -106,7 +107,13 @@ def judged_by_anchor(snippets: DataFrame, judge: Callable[[list[tuple]], Iterabl
             yield _judged(rows)
 
     def _judged(rows: list[tuple]) -> pa.RecordBatch:
-        verdicts = list(judge([(snippet, first, n) for _, _, first, n, snippet in rows]))
+        anchors = np.array([r[0] for r in rows])
+        same = np.concatenate(([False], anchors[1:] == anchors[:-1], [False]))
+        compared = (same[1:] | same[:-1]).tolist()
+        given = [(snippet, first, n) for _, _, first, n, snippet in rows]
+        several = [g for g, c in zip(given, compared, strict=True) if c]
+        found = iter(judge(several) if several else ())
+        verdicts = [next(found) if c else alone(*g) for g, c in zip(given, compared, strict=True)]
         return pa.RecordBatch.from_arrays([pa.array([r[1] for r in rows], pa.int64()),
                                            pa.array(verdicts, target.field("verdict").type)], schema=target)
     together = distinct.repartition("anchor").sortWithinPartitions("anchor").select("anchor", "key", "first", "n", "snippet")

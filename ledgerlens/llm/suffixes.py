@@ -20,7 +20,7 @@ from ledgerlens.llm.texts import map_rows, read_table
 
 #: Bytes from which a repeated string is removed.
 REPEAT_BYTES = 200
-_GRAM = 32
+_GRAM = 64
 #: Distinct snippets that are ranked together.
 SHARD = 5_000
 
@@ -68,7 +68,10 @@ def remove_repeated_bytes(docs: DataFrame, size: int = REPEAT_BYTES) -> DataFram
     each other and each give a row.
     """
     snippets = repeated_snippets(docs, _elements, size, _GRAM)
-    judged = judged_by_anchor(snippets, repeated_starts(size), "binary", SHARD)
+
+    def alone(snippet: bytes, first: int | None, n: int) -> bytes:
+        return bytes([n > 1]) * (len(snippet) + 1 - size)
+    judged = judged_by_anchor(snippets, repeated_starts(size), alone, "binary", SHARD)
     marks = judged.where(F.instr(F.hex("verdict"), "01") > 0).groupBy("row").agg(
         F.collect_set(F.struct("start", "verdict")).alias("marks"))
 

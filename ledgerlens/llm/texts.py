@@ -109,5 +109,5 @@ def run_hashes(values: np.ndarray, size: int) -> np.ndarray:
 def stored(df: DataFrame, name: str) -> DataFrame:
     """``df`` written once below the shared checkpoint folder and read back."""
     path = scratch_path(df.sparkSession, name)
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
