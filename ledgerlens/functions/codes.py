@@ -6,6 +6,7 @@ they stay inside whole-stage code generation and never call Python per row.
 
 from __future__ import annotations
 
+import datetime as dt
 from decimal import Decimal
 
 from pyspark.sql import Column
@@ -17,11 +18,11 @@ RESULT_MONEY = T.DecimalType(38, 4)
 # A whole 32-bit integer as the source database converts text: optional
 # surrounding spaces, an optional sign and digits.  A blank text or a lone
 # sign converts to 0.
-_INTEGER_TEXT = r"^ *[+-]?[0-9]+ *$"
-_BLANK_OR_SIGN = r"^ *[+-]? *$"
+_INTEGER_TEXT = r"^ *[+-]?[0-9]+ *\z"
+_BLANK_OR_SIGN = r"^ *[+-]? *\z"
 
 # A plain decimal number: optional sign, digits and at most one point.
-_PLAIN_DECIMAL = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)$"
+_PLAIN_DECIMAL = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)\z"
 
 # A label token: a maximal run of non-white-space characters that directly
 # follows a colon and a space, white space in the Unicode sense.
@@ -36,6 +37,11 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def instant(value: dt.datetime) -> Column:
+    """A timestamp literal without time zone, whatever the zone of the host."""
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
 def is_overhead_code(c: Column | str) -> Column:
     """True when a project code converts to a 32-bit integer (overhead).
 
@@ -59,17 +65,14 @@ def plain_decimal(c: Column | str) -> Column:
     return F.when(c.rlike(_PLAIN_DECIMAL), c.try_cast(RESULT_MONEY))
 
 
-def is_plain_decimal(c: Column | str) -> Column:
-    return F.coalesce(_col(c).rlike(_PLAIN_DECIMAL), F.lit(False))
-
-
 def account_number(c: Column | str) -> Column:
     """An account code read as a number after removing surrounding spaces.
 
     '401', '401.00', ' 401.0000' are one account; 'n/a' and NULL give NULL so
     they match no account class.
     """
-    return plain_decimal(F.trim(_col(c)))
+    trimmed = F.trim(_col(c))
+    return F.when(trimmed.rlike(_PLAIN_DECIMAL), trimmed.try_cast("decimal(38,18)"))
 
 
 def in_accounts(account: Column, accounts) -> Column:

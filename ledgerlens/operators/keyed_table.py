@@ -74,6 +74,9 @@ class KeyedTable:
         """
         head = self._head()
         if head is not None and tags and tags[0] in head["tags"]:
+            # A replayed batch of a stateful stream must still be read, or its
+            # state is not committed.
+            batch.write.format("noop").mode("overwrite").save()
             return False
         version = head["version"] if head else 0
         # The batch is read twice (its keys, its rows); keeping it once on the

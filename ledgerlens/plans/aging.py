@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.codes import (
+    instant,
     RECEIVED_ACCOUNTS, account_number, in_accounts, is_real_project, money,
 )
 from ledgerlens.sources.accounts import Sources
@@ -43,13 +44,13 @@ def receivables_aging(src: Sources, as_of: dt.datetime | None = None) -> DataFra
         return billed.limit(0).select("wbs1", *[F.lit(None).cast("decimal(38,4)").alias(c) for c in
                                                 ("billed", "received", "open",
                                                  *[b for _, b in AGE_BUCKETS], OLDEST_BUCKET)])
-    per_day = (billed.filter(F.col("invoice_date") <= F.lit(as_of))
+    per_day = (billed.filter(F.col("invoice_date") <= instant(as_of))
                .groupBy("wbs1", F.to_date("invoice_date").alias("day"))
                .agg(F.coalesce(F.sum("amount"), F.lit(0)).alias("billed")))
     receipts = src.table("receipts", ["wbs1", "account", "amount", "trans_date"],
                          where=is_real_project("wbs1")
                          & in_accounts(account_number("account"), RECEIVED_ACCOUNTS)
-                         & (F.col("trans_date") <= F.lit(as_of)))
+                         & (F.col("trans_date") <= instant(as_of)))
     received = receipts.groupBy("wbs1").agg(F.coalesce(F.sum("amount"), F.lit(0)).alias("received"))
     totals = (per_day.groupBy("wbs1").agg(F.sum("billed").alias("billed"))
               .join(received, "wbs1", "left")

@@ -17,7 +17,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.functions.codes import is_real_project, labor_cost, money
+from ledgerlens.functions.codes import is_real_project, labor_cost, money, instant
 from ledgerlens.operators.dedupe import union_all
 from ledgerlens.sources.accounts import Sources
 
@@ -41,7 +41,7 @@ def phase_budget_burn(src: Sources, as_of: dt.datetime | None = None) -> DataFra
     costs = phase_costs_dated(src)
     if as_of is None:
         as_of = costs.agg(F.max("trans_date")).first()[0] or dt.datetime.min
-    cut = F.lit(as_of)
+    cut = instant(as_of)
     window_start = cut - F.make_dt_interval(F.lit(BURN_WINDOW_DAYS))
     in_window = (F.col("trans_date") > window_start) & (F.col("trans_date") <= cut)
     spent = (costs.filter(F.col("trans_date") <= cut).groupBy("wbs1", "wbs2")

@@ -81,6 +81,9 @@ def catalog_row_counts(spark: SparkSession, database: str) -> DataFrame:
     listed = [t for t in spark.catalog.listTables(database)
               if not t.isTemporary and (t.tableType or "").upper() != "VIEW"
               and (t.namespace or [database])[0] not in ("sys", "information_schema", "global_temp")]
+    for table in listed:
+        # Files may have arrived since the table was last read.
+        spark.catalog.refreshTable(f"`{database}`.`{table.name}`")
     frames = {t.name: spark.table(f"`{database}`.`{t.name}`") for t in listed}
     return sort_by_row_count(count_rows(frames))
 

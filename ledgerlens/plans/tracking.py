@@ -26,6 +26,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.codes import (
+    instant,
     BILLED_ACCOUNTS, RECEIVED_ACCOUNTS, RESULT_MONEY, account_number, in_accounts,
     is_real_project, labor_cost, money, recognized_revenue, remove_spaces,
 )
@@ -44,7 +45,7 @@ MEASURES = [c for c in TRACKING_COLUMNS if c not in ("project_number", "phase_na
 
 
 def _before(column: str, cutoff: dt.datetime | None) -> Column | None:
-    return None if cutoff is None else F.col(column) < F.lit(cutoff)
+    return None if cutoff is None else F.col(column) < instant(cutoff)
 
 
 def _and(a: Column | None, b: Column | None) -> Column | None:

@@ -20,6 +20,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerlens.functions.codes import instant
 from ledgerlens.operators.dedupe import greatest_per_key
 from ledgerlens.operators.keyed_table import KeyedTable
 from ledgerlens.session import scratch_path
@@ -61,8 +62,8 @@ def merge_deliveries(rows: DataFrame, stamp: str, table: KeyedTable,
             break
         days = pending[start:start + step]
         # Range bounds on the raw stamp reach the Parquet row-group filter.
-        window = (F.col(stamp) >= dt.datetime.combine(days[0], dt.time())) & (
-            F.col(stamp) < _one_day_after(days[-1]))
+        window = (F.col(stamp) >= instant(dt.datetime.combine(days[0], dt.time()))) & (
+            F.col(stamp) < instant(_one_day_after(days[-1])))
         group = rows.filter(window).withColumn(_DAY, F.to_date(stamp))
         winners = greatest_per_key(group, table.keys, [_DAY]).drop(_DAY)
         table.merge(winners, [d.isoformat() for d in days])
