@@ -8,6 +8,7 @@ document of each phrase, and all snippets of the shard are streamed through it.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable
+from itertools import chain
 
 import ahocorasick
 import numpy as np
@@ -15,11 +16,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.llm.repeats import judged_by_anchor, repeated_snippets, with_row_key
-from ledgerlens.llm.texts import WordHashes, map_rows, read_table
+from ledgerlens.llm.texts import WordHashes, map_rows, read_table, run_hashes
 
 #: Words of a phrase.
 PHRASE_WORDS = 13
-_GRAM = 8
+_GRAM = 4
 #: Distinct snippets whose phrases share one automaton.
 SHARD = 5_000
 _NO_ID = 2**63 - 1
@@ -31,19 +32,32 @@ def _elements(text: bytes) -> tuple[np.ndarray, Callable[[int, int], bytes]]:
     return _words.of(words), lambda start, end: b" ".join(words[start:end])
 
 
+def _shares_phrase(streams: list[tuple], size: int) -> list[bool]:
+    """Which word streams hold a phrase that occurs again in one of them, by hash."""
+    lengths = np.array([len(s) for s in streams])
+    flat = np.fromiter(chain.from_iterable(streams), dtype=np.uint64, count=lengths.sum())
+    windows = lengths - size + 1
+    first = np.cumsum(windows) - windows
+    starts = np.arange(windows.sum()) + np.repeat(np.cumsum(lengths) - lengths - first, windows)
+    _, number, times = np.unique(run_hashes(flat + np.uint64(1), size)[starts], return_inverse=True, return_counts=True)
+    return np.logical_or.reduceat(times[number] > 1, first).tolist()
+
+
 def first_documents(size: int) -> Callable[[list[tuple]], Iterable[list[int]]]:
     """A judge that finds the smallest document id of each phrase of each snippet."""
     def judge(snippets: list[tuple]) -> Iterable[list[int]]:
-        automaton = ahocorasick.Automaton(ahocorasick.STORE_ANY, ahocorasick.KEY_SEQUENCE)
         numbers: dict[bytes, int] = {}
         streams = [tuple(numbers.setdefault(w, len(numbers)) for w in s.split()) for s, _, _ in snippets]
-        for words, (_, first, _) in zip(streams, snippets, strict=True):
-            first = _NO_ID if first is None else first
-            for start in range(len(words) - size + 1):
+        recurs = _shares_phrase(streams, size)
+        automaton = ahocorasick.Automaton(ahocorasick.STORE_ANY, ahocorasick.KEY_SEQUENCE)
+        firsts = [_NO_ID if first is None else first for _, first, _ in snippets]
+        for words, first, confirmed in zip(streams, firsts, recurs, strict=True):
+            for start in range(len(words) - size + 1 if confirmed else 0):
                 phrase = words[start:start + size]
                 automaton.add_word(phrase, min(first, automaton.get(phrase, _NO_ID)))
         automaton.make_automaton()
-        return [[first for _, first in automaton.iter(words)] for words in streams]
+        return [[found for _, found in automaton.iter(words)] if confirmed else [first] * (len(words) - size + 1)
+                for words, first, confirmed in zip(streams, firsts, recurs, strict=True)]
     return judge
 
 

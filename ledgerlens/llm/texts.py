@@ -75,6 +75,22 @@ def rewrite_texts(docs: DataFrame, function: Callable[[bytes], bytes | None]) ->
     return docs.mapInArrow(run, docs.schema)
 
 
+_in_use: list[dict] = []
+
+
+def make_room(cache: dict, limit: int) -> None:
+    """Empty ``cache`` beyond ``limit`` entries, and the one that another operator left in this worker.
+
+    Python workers outlive a job; without this each operator's cache would stay.
+    """
+    if not _in_use or _in_use[0] is not cache:
+        for other in _in_use:
+            other.clear()
+        _in_use[:] = [cache]
+    elif len(cache) > limit:
+        cache.clear()
+
+
 class WordHashes(dict):
     """64-bit hashes of words, remembered up to a fixed number of words."""
 
@@ -86,8 +102,7 @@ class WordHashes(dict):
 
     def of(self, words: list[bytes]) -> np.ndarray:
         """One unsigned 64-bit hash per word."""
-        if len(self) > self.REMEMBERED:
-            self.clear()
+        make_room(self, self.REMEMBERED)
         return np.fromiter(map(self.__getitem__, words), dtype=np.uint64, count=len(words))
 
 

@@ -28,7 +28,7 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.llm.texts import map_texts, read_table
+from ledgerlens.llm.texts import make_room, map_texts, read_table
 
 #: How byte-level vocabularies split a text into words before merging.
 WORD_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -158,8 +158,7 @@ class Encoder:
 
     def encode(self, text: str) -> np.ndarray:
         """Token ids as little-endian unsigned 32-bit integers."""
-        if len(self.known) > REMEMBERED_WORDS:
-            self.known.clear()
+        make_room(self.known, REMEMBERED_WORDS)
         parts = self.special.split(text) if self.special else [text]
         encoded = []
         for i, part in enumerate(parts):

@@ -20,7 +20,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.llm.texts import map_texts, plain_words, read_table, rewrite_texts, utf8
+from ledgerlens.llm.texts import make_room, map_texts, plain_words, read_table, rewrite_texts, utf8
 
 GRADES = 4
 WEIGHTS = 1 << 18
@@ -128,8 +128,6 @@ class _WordScores(dict):
         self.model = model
 
     def __missing__(self, word: bytes) -> float:
-        if len(self) > _REMEMBERED_WORDS:
-            self.clear()
         self[word] = score = float(self.model.weights[_features(word)].sum())
         return score
 
@@ -144,6 +142,7 @@ def expected_severity(shared, text: bytes) -> tuple[float, int]:
     """
     if _scores.get(0) is None or _scores[0].model is not shared.value:
         _scores[0] = _WordScores(shared.value)
+    make_room(_scores[0], _REMEMBERED_WORDS)
     above = shared.value.above(sum(map(_scores[0].__getitem__, set(plain_words(text)))))
     chances = np.concatenate(([1.0], above)) - np.concatenate((above, [0.0]))
     return float(above.sum()), int(chances.argmax())
