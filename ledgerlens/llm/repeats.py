@@ -68,9 +68,10 @@ def repeated_snippets(docs: DataFrame, elements: Callable[[bytes], tuple[np.ndar
     def anchors(row: int, text: bytes) -> Iterable[tuple]:
         found = np.array([a for _, _, a in stretches(elements(text)[0], window, gram)], dtype=np.int64)
         return [(row, found)] if len(found) else []
-    listed = map_rows(keyed.select("row", "text"), anchors, "row bigint, anchors array<bigint>")
+    listed = stored(map_rows(keyed.select("row", "text"), anchors, "row bigint, anchors array<bigint>"), "anchors")
     placed = listed.select("row", F.explode("anchors").alias("anchor"))
-    again = placed.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor")
+    # Stored, so that the join below shuffles on its own and its skewed partitions can be split.
+    again = stored(placed.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor"), "common-anchors")
     wanted = placed.join(again, "anchor", "left_semi").groupBy("row").agg(F.collect_set("anchor").alias("anchors"))
 
     def cut(row: int, doc_id: int, text: bytes, anchors: list[int]) -> Iterable[tuple]:
