@@ -30,11 +30,13 @@ class Element:
 
     def iter(self, tag: str | None = None):
         """Descendant elements in document order, optionally of one tag."""
-        for child in self.children:
+        waiting = self.children[::-1]
+        while waiting:
+            child = waiting.pop()
             if isinstance(child, Element):
                 if tag is None or child.tag == tag:
                     yield child
-                yield from child.iter(tag)
+                waiting.extend(reversed(child.children))
 
     def find(self, tag: str, attr: str | None = None) -> "Element | None":
         for el in self.iter(tag):
@@ -51,15 +53,13 @@ class Element:
 
 def _ordered_text(el: Element) -> str:
     out: list[str] = []
-
-    def walk(node: Element) -> None:
-        for child in node.children:
-            if isinstance(child, Element):
-                walk(child)
-            else:
-                out.append(child)
-
-    walk(el)
+    waiting: list = [el]
+    while waiting:
+        node = waiting.pop()
+        if isinstance(node, Element):
+            waiting.extend(reversed(node.children))
+        else:
+            out.append(node)
     return "".join(out).strip()
 
 

@@ -14,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerlens.session import scratch_path
+from ledgerlens.sinks import write_table
 from ledgerlens.sources.accounts import Sources
 
 QUANTILE_ACCURACY = 10_000
@@ -33,6 +35,8 @@ def approx_heavy_projects(src: Sources, share: float = 0.01) -> DataFrame:
     """Projects holding at least ``share`` of all ledger rows, with their counts."""
     counts = (src.table("ledger_lines", ["wbs1"]).groupBy("wbs1")
               .agg(F.count(F.lit(1)).alias("postings")))
+    # Stored, so that the total comes from the counts and the ledger is read once.
+    counts = write_table(counts, scratch_path(src.spark, "project_counts"))
     total = counts.agg(F.sum("postings")).scalar()
     return counts.filter(F.col("wbs1").isNotNull() & (F.col("postings") >= F.lit(share) * total))
 

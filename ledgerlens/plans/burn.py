@@ -40,7 +40,11 @@ def phase_budget_burn(src: Sources, as_of: dt.datetime | None = None) -> DataFra
     """Approved, spent, remaining, monthly burn and months left per real master phase."""
     costs = phase_costs_dated(src)
     if as_of is None:
-        as_of = costs.agg(F.max("trans_date")).first()[0] or dt.datetime.min
+        # Copies of a record cannot change the newest date, so they stay in.
+        dates = union_all([
+            src.table("ledger_lines", ["trans_date"], (F.col("project_cost") == "Y") & is_real_project("wbs1")),
+            src.table("labor", ["trans_date"], is_real_project("wbs1"))])
+        as_of = dates.agg(F.max("trans_date")).first()[0] or dt.datetime.min
     cut = instant(as_of)
     window_start = cut - F.make_dt_interval(F.lit(BURN_WINDOW_DAYS))
     in_window = (F.col("trans_date") > window_start) & (F.col("trans_date") <= cut)

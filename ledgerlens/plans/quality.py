@@ -8,15 +8,16 @@ postings table and the quarantine table.
 
 from __future__ import annotations
 
+import uuid
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ledgerlens.functions.codes import account_number, is_overhead_code
 from ledgerlens.operators.dedupe import once_per_key
-from ledgerlens.session import scratch_path
-from ledgerlens.sinks import committed
+from ledgerlens.session import path_exists, read_text, scratch_path, write_text
 from ledgerlens.sources.accounts import Sources
 from ledgerlens.sources.tables import SCHEMAS
 
@@ -37,18 +38,38 @@ def classify_postings(src: Sources) -> DataFrame:
     return postings.withColumn("reason", quarantine_reason(postings))
 
 
+def quarantined_postings(src: Sources) -> DataFrame:
+    """(ledger, pkey, reason) of the invalid postings; valid ones leave before the shuffle."""
+    raw = src.raw("ledger_lines")
+    invalid = raw.withColumn("reason", quarantine_reason(raw)).filter(F.col("reason").isNotNull())
+    return once_per_key(invalid.select("ledger", "pkey", "reason"), ["ledger", "pkey"])
+
+
+def input_fingerprint(rows: DataFrame) -> str:
+    """A name for the files behind ``rows``: it changes when a file is added, removed or rewritten."""
+    files = rows.select("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").distinct()
+    found = files.agg(F.count(F.lit(1)).alias("n"), F.bit_xor(F.xxhash64(*files.columns)).alias("h")).first()
+    return f"{found.n}-{(found.h or 0) % 2**64:016x}"
+
+
 def ingest_ledger(src: Sources, out_dir: str) -> tuple[DataFrame, DataFrame]:
     """Write valid postings and the quarantine under ``out_dir``; return both tables.
 
-    A completed output (``_SUCCESS`` present) is reused as is, so rerunning on
-    the same input changes nothing.
+    Each load goes to a folder of its own and is then committed under the
+    fingerprint of its input files.  So rerunning on the same input changes
+    nothing, new input is loaded, and a load that stopped part-way starts afresh.
     """
     spark = src.spark
-    if not committed(spark, out_dir):
+    commit = f"{out_dir.rstrip('/')}/_loads/{input_fingerprint(src.raw('ledger_lines'))}"
+    if not path_exists(spark, commit):
+        folder = f"load-{uuid.uuid4().hex}"
         classified = classify_postings(src).withColumn(
             "disposition", F.when(F.col("reason").isNull(), "valid").otherwise("quarantine"))
-        classified.write.mode("errorifexists").partitionBy("disposition").parquet(out_dir)
-    stored = spark.read.parquet(out_dir)
+        classified.write.mode("errorifexists").partitionBy("disposition").parquet(f"{out_dir}/{folder}")
+        write_text(spark, commit, folder)
+    schema = T.StructType([*SCHEMAS["ledger_lines"].fields, T.StructField("reason", T.StringType()),
+                           T.StructField("disposition", T.StringType())])
+    stored = spark.read.schema(schema).parquet(f"{out_dir}/{read_text(spark, commit)}")
     valid = stored.filter(F.col("disposition") == "valid").select(*LEDGER_COLUMNS)
     quarantine = stored.filter(F.col("disposition") == "quarantine").select("ledger", "pkey", "reason")
     return valid, quarantine
@@ -60,8 +81,7 @@ def ledger_ingest_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def ledger_quarantine_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    _, quarantine = ingest_ledger(Sources(spark, tables_dir), scratch_path(spark, "ledger_ingest"))
-    return quarantine
+    return quarantined_postings(Sources(spark, tables_dir))
 
 
 # Posting tables checked by the quality report and the column holding the

@@ -8,14 +8,17 @@ it carries again, so the final table holds one row per key, as stored.
 Consecutive pending deliveries are applied together: for every key the row of the
 latest delivery in the group wins, which is the state that applying them one
 by one would leave.  Each group is one merge into a ``KeyedTable`` and is
-committed with the days it covers, so a restarted run skips the days already
-applied.  The list of delivery days is one row per calendar day, a size bound
-set by the extract's time span rather than by its row count.
+committed with the days it covers and a fingerprint of each day's keys, so a
+restarted run skips the days already applied and applies a day again when more of
+its rows have arrived; such late rows never replace those of later days.  The list
+of delivery days is one row per calendar day, a size bound set by the extract's
+time span rather than by its row count.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,10 +35,18 @@ DELIVERIES_PER_MERGE: int | None = None
 _DAY = "_delivery_day"
 
 
-def delivery_days(rows: DataFrame, stamp: str) -> list[dt.date]:
-    """The calendar days that carry a delivery, in order."""
-    days = rows.select(F.to_date(stamp).alias(_DAY)).distinct().collect()
-    return sorted(r[_DAY] for r in days if r[_DAY] is not None)
+def delivery_days(rows: DataFrame, stamp: str, keys: list[str]) -> dict[dt.date, str]:
+    """The calendar days that carry a delivery, in order, with the tag of each one's rows."""
+    days = (rows.where(F.col(stamp).isNotNull()).groupBy(F.to_date(stamp).alias(_DAY))
+            .agg(F.count(F.lit(1)).alias("n"), F.bit_xor(F.xxhash64(stamp, *keys)).alias("h")).collect())
+    return {r[_DAY]: f"{r[_DAY].isoformat()} {r.n} {r.h}" for r in sorted(days, key=lambda r: r[_DAY])}
+
+
+def _without_superseded(group: DataFrame, stored: DataFrame, stamp: str, keys: list[str]) -> DataFrame:
+    """Rows of ``group`` whose key is not stored from a later day."""
+    later = stored.select(*[F.col(k).alias(f"_stored_{k}") for k in keys], F.to_date(stamp).alias("_stored_day"))
+    same = reduce(lambda a, b: a & b, [F.col(k).eqNullSafe(F.col(f"_stored_{k}")) for k in keys])
+    return group.join(later, same & (F.col("_stored_day") > F.col(_DAY)), "left_anti")
 
 
 def _one_day_after(day: dt.date) -> dt.datetime:
@@ -54,7 +65,9 @@ def merge_deliveries(rows: DataFrame, stamp: str, table: KeyedTable,
     day.
     """
     done = set(table.committed_tags())
-    pending = [d for d in delivery_days(rows, stamp) if d.isoformat() not in done]
+    tags = delivery_days(rows, stamp, table.keys)
+    pending = [day for day, tag in tags.items() if tag not in done]
+    newest = max((tag[:10] for tag in done), default="")
     step = per_merge or max(len(pending), 1)
     merges = 0
     for start in range(0, len(pending), step):
@@ -65,8 +78,10 @@ def merge_deliveries(rows: DataFrame, stamp: str, table: KeyedTable,
         window = (F.col(stamp) >= instant(dt.datetime.combine(days[0], dt.time()))) & (
             F.col(stamp) < instant(_one_day_after(days[-1])))
         group = rows.filter(window).withColumn(_DAY, F.to_date(stamp))
+        if days[0].isoformat() < newest:
+            group = _without_superseded(group, table.read(), stamp, table.keys)
         winners = greatest_per_key(group, table.keys, [_DAY]).drop(_DAY)
-        table.merge(winners, [d.isoformat() for d in days])
+        table.merge(winners, [tags[d] for d in days])
         merges += 1
     return table
 

@@ -4,8 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerlens.session import path_exists
-
 # CSV dialect of the exported files: comma separated, double quotes doubled
 # inside quoted fields, NULL as an empty field and '' as a quoted empty field.
 # Leading and trailing blanks of values are kept as they are.
@@ -44,8 +42,3 @@ def read_csv(spark: SparkSession, path: str, schema) -> DataFrame:
     """Read a CSV folder written by ``write_csv`` with a known schema."""
     return spark.read.schema(schema).options(**CSV_READ_OPTIONS).option(
         "enforceSchema", "true").csv(path)
-
-
-def committed(spark: SparkSession, path: str) -> bool:
-    """Whether a job output folder was completely written."""
-    return path_exists(spark, f"{path.rstrip('/')}/_SUCCESS")

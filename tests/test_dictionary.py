@@ -5,6 +5,7 @@ All pages, table names and descriptions below are made up for the test.
 
 from __future__ import annotations
 
+from ledgerlens.functions.html import parse
 from ledgerlens.plans import dictionary
 from ledgerlens.sources.pages import parse_pages
 
@@ -79,3 +80,9 @@ def test_dictionary_joins_inventory_and_flags_gaps(spark):
     conflicts = [(r.table_name, r.inventory_name) for r in
                  dictionary.case_conflicts(inventory, parsed).collect()]
     assert conflicts == [("GAMMA", "Gamma")]
+
+
+def test_deeply_nested_pages_are_read():
+    root = parse("<p><b>" * 3_000 + "deep")
+    assert root.text() == "deep"
+    assert sum(1 for _ in root.iter("b")) == 3_000

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from ledgerlens.plans import quality
 from ledgerlens.sources.accounts import Sources
 from ledgerlens.sources.tables import read_table
@@ -24,3 +26,17 @@ def test_ingest_splits_postings_and_reruns_change_nothing(spark, data_dir, tmp_p
     assert quarantine.filter("reason IS NULL").count() == 0
     assert {r.reason for r in quarantine.select("reason").distinct().collect()} <= {
         "no_project", "no_amount", "bad_account"}
+
+
+def test_ingest_loads_new_input_survives_a_stop_and_takes_an_empty_ledger(spark, tables, tmp_path):
+    def line(pkey):
+        return {"pkey": pkey, "ledger": "AP", "wbs1": "P-1", "amount": Decimal(1), "account": "401"}
+    out = str(tmp_path / "ingest")
+    # What a load leaves that stopped before its commit.
+    spark.range(1).write.parquet(f"{out}/load-stopped")
+    for lines in ([], [line("a")], [line("a"), line("b"), {**line("c"), "amount": None}]):
+        src = Sources(spark, tables({"ledger_lines": lines}))
+        valid, quarantine = quality.ingest_ledger(src, out)
+        assert sorted(r.pkey for r in valid.collect()) == [x["pkey"] for x in lines if x["amount"]]
+        assert quarantine.exceptAll(quality.quarantined_postings(src)).count() == 0
+        assert quarantine.count() == sum(x["amount"] is None for x in lines)

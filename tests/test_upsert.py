@@ -95,3 +95,19 @@ def test_upsert_rerun_after_completion_changes_nothing(spark, data_dir, tmp_path
     again = upsert.upsert_labor(spark, tables, target)
     assert table.version() == version
     assert sorted(again.collect()) == sorted(first)
+
+
+def test_rows_that_arrive_late_are_merged_without_replacing_later_ones(spark, tables, tmp_path):
+    def line(pkey, amount, day, hour):
+        return {"pkey": pkey, "ledger": "AP", "amount": Decimal(amount), "posted_at": dt.datetime(2024, 1, day, hour)}
+    first = [line("a", "1", 1, 9), line("b", "2", 2, 9)]
+    target = str(tmp_path / "postings")
+    upsert.upsert_ledger(spark, tables({"ledger_lines": first}), target)
+    # Made-up late rows: a new posting of the first day, and an older state of "b".
+    late = [*first, line("c", "3", 1, 10), line("b", "9", 1, 11)]
+    folder = tables({"ledger_lines": late})
+    found = upsert.upsert_ledger(spark, folder, target)
+    assert sorted((r.pkey, int(r.amount)) for r in found.collect()) == [("a", 1), ("b", 2), ("c", 3)]
+    version = upsert.ledger_table(spark, target).version()
+    upsert.upsert_ledger(spark, folder, target)
+    assert upsert.ledger_table(spark, target).version() == version
