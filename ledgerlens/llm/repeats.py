@@ -85,15 +85,26 @@ def repeated_snippets(docs: DataFrame, elements: Callable[[bytes], tuple[np.ndar
 
 
 def judged_by_anchor(snippets: DataFrame, judge: Callable[[list[tuple]], Iterable[object]],
-                     alone: Callable[[bytes, int, int], object], verdict: str, shard: int) -> DataFrame:
+                     alone: Callable[[bytes, int, int], object], verdict: str, shard: int,
+                     crowd: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
     """Verdicts on distinct snippets: ``row``, ``start``, ``verdict`` for every snippet.
 
-    ``judge`` gets all distinct snippets of some anchors, about ``shard`` of them,
+    ``judge`` gets all distinct snippets of some anchors, less than twice ``shard``,
     as (snippet, smallest doc_id, occurrences), and gives a verdict for each.  A
-    snippet that shares its anchor with no other one is left to ``alone``.
+    snippet that shares its anchor with no other one is left to ``alone``.  Anchors
+    with more than ``shard`` distinct snippets would not fit a task: ``crowd`` gets
+    these as rows (``anchor``, ``key``, ``first``, ``n``, ``snippet``) and returns
+    ``key``, ``verdict``; snippets it leaves out have nothing to report.
     """
     distinct = (snippets.groupBy("anchor", "key").agg(F.min("doc_id").alias("first"), F.count("*").alias("n"),
                                                       F.first("snippet").alias("snippet")))
+    crowded = None
+    if crowd:
+        sizes = snippets.groupBy("anchor").agg(F.count_distinct("key").alias("size"))
+        anchors = stored(sizes.where(F.col("size") > shard).select("anchor"), "crowded-anchors")
+        if not anchors.isEmpty():
+            crowded = crowd(stored(distinct.join(anchors, "anchor", "left_semi"), "crowded-snippets"))
+            distinct = distinct.join(anchors, "anchor", "left_anti")
     target = pa.schema([("key", pa.int64()), ("verdict", pa.list_(pa.int64()) if "array" in verdict else pa.binary())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -119,4 +130,6 @@ def judged_by_anchor(snippets: DataFrame, judge: Callable[[list[tuple]], Iterabl
                                            pa.array(verdicts, target.field("verdict").type)], schema=target)
     together = distinct.repartition("anchor").sortWithinPartitions("anchor").select("anchor", "key", "first", "n", "snippet")
     judged = together.mapInArrow(run, f"key bigint, verdict {verdict}")
+    if crowded is not None:
+        judged = judged.unionByName(crowded)
     return snippets.select("row", "doc_id", "start", "key").join(judged, "key").drop("key")

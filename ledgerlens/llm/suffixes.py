@@ -3,8 +3,9 @@
 Positions are ranked by the bytes that follow them.  The rank over twice the
 length comes from sorting pairs of ranks, that of a position and that of the
 position behind it; positions whose rank is unique drop out, and ranking ends at
-the threshold.  Spark brings together the positions that can have equal ranks: the
-snippets around anchors that occur again.
+the threshold.  Only positions in snippets around the same anchor can have equal
+ranks.  The snippets of most anchors are few and are ranked inside a task; where
+an anchor has more of them, each position is a row and Spark sorts the pairs.
 """
 
 from __future__ import annotations
@@ -12,17 +13,19 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.llm.repeats import judged_by_anchor, repeated_snippets, with_row_key
-from ledgerlens.llm.texts import map_rows, read_table
+from ledgerlens.llm.texts import map_rows, read_table, stored
 
 #: Bytes from which a repeated string is removed.
 REPEAT_BYTES = 200
 _GRAM = 64
-#: Distinct snippets that are ranked together.
+#: Distinct snippets that are ranked together in a task.
 SHARD = 5_000
+#: Bytes by which positions that are rows are first compared.
+_HEAD = 25
 
 
 def _elements(text: bytes) -> tuple[np.ndarray, Callable[[int, int], bytes]]:
@@ -60,6 +63,35 @@ def repeated_starts(size: int) -> Callable[[list[tuple]], Iterable[bytes]]:
     return judge
 
 
+def repeated_starts_of_crowd(size: int) -> Callable[[DataFrame], DataFrame]:
+    """The same marks for any number of snippets, by Spark sorts of rank pairs.
+
+    A string that stands in many snippets is one row of the sort, and positions
+    whose rank is unique drop out before the next length.
+    """
+    def mark(key: int, starts: list[int]) -> Iterable[tuple]:
+        marks = np.zeros(max(starts) + 1, np.uint8)
+        marks[starts] = 1
+        return [(key, marks.tobytes())]
+
+    def crowd(snippets: DataFrame) -> DataFrame:
+        heads = F.transform(F.sequence(F.lit(1), F.length("snippet") - (_HEAD - 1)),
+                            lambda at: F.substring("snippet", at, F.lit(_HEAD)))
+        places = snippets.select("key", "n", F.posexplode(heads).alias("at", "rank"))
+        length = _HEAD
+        while length < size:
+            step = min(length, size - length)
+            behind = Window.partitionBy("key").orderBy("at").rangeBetween(step, step)
+            pairs = stored(places.withColumn("next", F.max("rank").over(behind)).where("next IS NOT NULL"), "rank-pairs")
+            again = pairs.groupBy("rank", "next").agg(F.sum("n").alias("times")).where("times > 1")
+            ranks = stored(again.orderBy("rank", "next").select("rank", "next", F.monotonically_increasing_id().alias("new")),
+                           "ranks")
+            places = pairs.join(ranks, ["rank", "next"]).select("key", "n", "at", F.col("new").alias("rank"))
+            length += step
+        return map_rows(places.groupBy("key").agg(F.collect_list("at").alias("starts")), mark, "key bigint, verdict binary")
+    return crowd
+
+
 def remove_repeated_bytes(docs: DataFrame, size: int = REPEAT_BYTES) -> DataFrame:
     """``row``, ``doc_id``, ``n_bytes``, ``n_removed``, ``n_spans``, ``kept`` (bytes) of every document.
 
@@ -71,7 +103,8 @@ def remove_repeated_bytes(docs: DataFrame, size: int = REPEAT_BYTES) -> DataFram
 
     def alone(snippet: bytes, first: int | None, n: int) -> bytes:
         return bytes([n > 1]) * (len(snippet) + 1 - size)
-    judged = judged_by_anchor(snippets, repeated_starts(size), alone, "binary", SHARD)
+    judged = judged_by_anchor(snippets, repeated_starts(size), alone, "binary", SHARD,
+                             repeated_starts_of_crowd(size))
     marks = judged.where(F.instr(F.hex("verdict"), "01") > 0).groupBy("row").agg(
         F.collect_set(F.struct("start", "verdict")).alias("marks"))
 

@@ -59,6 +59,29 @@ def test_beside_every_window(spark, monkeypatch, seed):
     assert sorted(found, key=repr) == sorted(brute_bytes(rows, 200), key=repr)
 
 
+def around_one_line(rng):
+    """Made-up texts that share a long line, each with other words around it; some share these too."""
+    line = " ".join(f"w{rng.randint(0, 500)}" for _ in range(60))
+    rows = [(i, f"{' '.join(f'x{rng.randint(0, 10**6)}' for _ in range(20))} {line} {' '.join(f'y{rng.randint(0, 10**6)}' for _ in range(20))}")
+            for i in range(60)]
+    return [*rows, *((i + 100, text[40:]) for i, text in rows[:9]), (200, rows[3][1]), (None, rows[4][1]), (201, line)]
+
+
+def test_bytes_around_one_line_are_spread_over_tasks(spark, monkeypatch):
+    monkeypatch.setattr(suffixes, "SHARD", 10)
+
+    def counted(size, judge=suffixes.repeated_starts):
+        def run(snippets):
+            assert len(snippets) < 20, "one task holds all snippets of an anchor"
+            return judge(size)(snippets)
+        return run
+    monkeypatch.setattr(suffixes, "repeated_starts", counted)
+    rows = around_one_line(random.Random(3))
+    found = [(r.doc_id, r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept))
+             for r in suffixes.remove_repeated_bytes(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()]
+    assert sorted(found, key=repr) == sorted(brute_bytes(rows, 200), key=repr)
+
+
 def test_no_documents(spark):
     docs = spark.createDataFrame([], "doc_id bigint, text string")
     assert phrases.remove_repeated_phrases(docs).count() == suffixes.remove_repeated_bytes(docs).count() == 0
