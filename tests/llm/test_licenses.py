@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from re import _parser
 
 from ledgerlens.llm import licenses
 from ledgerlens.llm.texts import plain_words
@@ -37,6 +38,51 @@ def test_notices_and_suppression():
     assert [r.priority for _, _, r in found] == [80]
 
 
+def written(pattern, rng):
+    """A text that the parsed ``pattern`` accepts, with its choices made at random."""
+    text = b""
+    for kind, given in pattern:
+        kind = str(kind)
+        if kind == "LITERAL":
+            text += bytes([given])
+        elif kind == "ANY":
+            text += b"n"
+        elif kind == "IN":
+            of, value = rng.choice(given)
+            text += {"CATEGORY": b"7", "RANGE": b"a"}.get(str(of)) or bytes([value])
+        elif kind == "BRANCH":
+            text += written(rng.choice(given[1]), rng)
+        elif kind == "SUBPATTERN":
+            text += written(given[3], rng)
+        elif kind in ("MAX_REPEAT", "MIN_REPEAT"):
+            low, high, part = given
+            text += b"".join(written(part, rng) for _ in range(rng.randint(low, min(high, low + 1))))
+        else:
+            assert kind == "AT", kind
+    return text
+
+
+def test_every_written_form_is_found():
+    rng = random.Random(5)
+    for rule in licenses.signature_rules():
+        parsed = _parser.parse(rule.pattern.pattern)
+        for text in {written(parsed, rng) for _ in range(60)}:
+            assert rule.pattern.fullmatch(text), (rule, text)
+            found = licenses.detections(text)
+            # The rule itself reports the text, or a stronger one inside or around it does.
+            assert any(r == rule or r.priority >= rule.priority for _, _, r in found), (rule, text)
+            assert all(any(k in text for k in words) for words in rule.keywords), (rule, text)
+
+
+def test_notices_without_the_usual_words():
+    def labels(text):
+        return licenses.scan_text(text.encode())[5]
+    assert labels("Licensed under the Creative Commons Attribution 4.0 International License") == "cc-by"
+    assert labels("Released under the GPL v3") == "gpl"
+    assert labels("X11 License") == "mit"
+    assert labels("Copyright © 2024 Example") == labels("Copyright ©2024 Example") == "copyright"
+
+
 def test_odd_rows(spark, tmp_path):
     docs = spark.createDataFrame([(1, None, "x"), (1, "", "x"), (None, "All rights reserved", "x"),
                                   (3, "word " * 100_000 + "cc by", "x")], "doc_id bigint, text string, labels string")
