@@ -3,6 +3,8 @@
 Recurring phrases are confirmed in shards by their anchors: each shard's phrases
 are compiled into an Aho-Corasick automaton over words, with the earliest
 document of each phrase, and all snippets of the shard are streamed through it.
+Where an anchor has more snippets than a shard holds, their phrases are rows, and
+Spark finds the earliest document of each by grouping them by hash.
 """
 
 from __future__ import annotations
@@ -16,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.llm.repeats import judged_by_anchor, repeated_snippets, with_row_key
-from ledgerlens.llm.texts import WordHashes, map_rows, read_table, run_hashes
+from ledgerlens.llm.texts import WordHashes, map_rows, read_table, run_hashes, stored
 
 #: Words of a phrase.
 PHRASE_WORDS = 13
@@ -61,13 +63,37 @@ def first_documents(size: int) -> Callable[[list[tuple]], Iterable[list[int]]]:
     return judge
 
 
+def first_documents_of_crowd(size: int) -> Callable[[DataFrame], DataFrame]:
+    """The same document ids for any number of snippets, by grouping their phrases by anchor and hash."""
+    def phrases(anchor: int, key: int, first: int | None, n: int, snippet: bytes) -> Iterable[tuple]:
+        hashes = run_hashes(_words.of(snippet.split()), size).view(np.int64).tolist()
+        return [(anchor, key, first, n, at, phrase) for at, phrase in enumerate(hashes)]
+
+    def in_order(key: int, found: list[dict]) -> Iterable[tuple]:
+        documents = [_NO_ID] * (max(f["at"] for f in found) + 1)
+        for f in found:
+            documents[f["at"]] = f["earliest"]
+        return [(key, documents)]
+
+    def crowd(snippets: DataFrame) -> DataFrame:
+        placed = map_rows(snippets.select("anchor", "key", "first", "n", "snippet"), phrases,
+                          "anchor bigint, key bigint, first bigint, n bigint, at int, phrase bigint")
+        again = stored(placed.groupBy("anchor", "phrase").agg(F.sum("n").alias("times"), F.min("first").alias("earliest"))
+                       .where("times > 1 AND earliest IS NOT NULL").drop("times"), "confirmed-phrases")
+        found = placed.select("anchor", "phrase", "key", "at").join(again, ["anchor", "phrase"])
+        found = found.groupBy("key").agg(F.collect_list(F.struct("at", "earliest")).alias("found"))
+        return map_rows(found, in_order, "key bigint, verdict array<bigint>")
+    return crowd
+
+
 def repeated_phrases(docs: DataFrame, size: int = PHRASE_WORDS) -> DataFrame:
     """``row``, ``covered``: word ranges of each document that lie in phrases of earlier documents."""
-    snippets = repeated_snippets(docs, _elements, size, _GRAM)
+    snippets, anchors = repeated_snippets(docs, _elements, size, _GRAM)
 
     def alone(snippet: bytes, first: int | None, n: int) -> list[int]:
         return [_NO_ID if first is None else first] * (snippet.count(b" ") + 2 - size)
-    judged = judged_by_anchor(snippets, first_documents(size), alone, "array<bigint>", SHARD)
+    judged = judged_by_anchor(snippets, anchors, first_documents(size), alone, "array<bigint>", SHARD,
+                             first_documents_of_crowd(size))
     earlier = F.transform("verdict", lambda first, i: F.when(first < F.col("doc_id"), F.col("start") + i))
     return (judged.select("row", F.array_compact(earlier).alias("starts")).where("size(starts) > 0")
             .groupBy("row").agg(F.array_distinct(F.flatten(F.collect_list("starts"))).alias("starts")))

@@ -57,8 +57,9 @@ def with_row_key(docs: DataFrame) -> DataFrame:
 
 
 def repeated_snippets(docs: DataFrame, elements: Callable[[bytes], tuple[np.ndarray, Callable[[int, int], bytes]]],
-                      window: int, gram: int) -> DataFrame:
-    """Stretches whose anchor occurs more than once, as ``row``, ``doc_id``, ``start``, ``anchor``, ``snippet``.
+                      window: int, gram: int) -> tuple[DataFrame, DataFrame]:
+    """Stretches whose anchor occurs more than once, as ``row``, ``doc_id``, ``start``, ``anchor``, ``snippet``,
+    and these anchors with the number ``n`` of their stretches.
 
     ``elements(text)`` gives the numbers of a text's elements and a function that
     cuts out a range of them.
@@ -71,7 +72,7 @@ def repeated_snippets(docs: DataFrame, elements: Callable[[bytes], tuple[np.ndar
     listed = stored(map_rows(keyed.select("row", "text"), anchors, "row bigint, anchors array<bigint>"), "anchors")
     placed = listed.select("row", F.explode("anchors").alias("anchor"))
     # Stored, so that the join below shuffles on its own and its skewed partitions can be split.
-    again = stored(placed.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor"), "common-anchors")
+    again = stored(placed.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1"), "common-anchors")
     wanted = placed.join(again, "anchor", "left_semi").groupBy("row").agg(F.collect_set("anchor").alias("anchors"))
 
     def cut(row: int, doc_id: int, text: bytes, anchors: list[int]) -> Iterable[tuple]:
@@ -79,32 +80,29 @@ def repeated_snippets(docs: DataFrame, elements: Callable[[bytes], tuple[np.ndar
         wanted = set(anchors)
         return [(row, doc_id, start, anchor, part(start, start + size + window - 1))
                 for start, size, anchor in stretches(values, window, gram) if anchor in wanted]
-    return stored(map_rows(keyed.join(wanted, "row"), cut,
-                           "row bigint, doc_id bigint, start bigint, anchor bigint, snippet binary")
-                  .withColumn("key", F.xxhash64("anchor", "snippet")), "snippets")
+    snippets = map_rows(keyed.join(wanted, "row"), cut, "row bigint, doc_id bigint, start bigint, anchor bigint, snippet binary")
+    return stored(snippets.withColumn("key", F.xxhash64("anchor", "snippet")), "snippets"), again
 
 
-def judged_by_anchor(snippets: DataFrame, judge: Callable[[list[tuple]], Iterable[object]],
+def judged_by_anchor(snippets: DataFrame, anchors: DataFrame, judge: Callable[[list[tuple]], Iterable[object]],
                      alone: Callable[[bytes, int, int], object], verdict: str, shard: int,
-                     crowd: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+                     crowd: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Verdicts on distinct snippets: ``row``, ``start``, ``verdict`` for every snippet.
 
     ``judge`` gets all distinct snippets of some anchors, less than twice ``shard``,
     as (snippet, smallest doc_id, occurrences), and gives a verdict for each.  A
     snippet that shares its anchor with no other one is left to ``alone``.  Anchors
-    with more than ``shard`` distinct snippets would not fit a task: ``crowd`` gets
-    these as rows (``anchor``, ``key``, ``first``, ``n``, ``snippet``) and returns
+    with more than ``shard`` snippets might not fit a task: ``crowd`` gets the distinct
+    ones as rows (``anchor``, ``key``, ``first``, ``n``, ``snippet``) and returns
     ``key``, ``verdict``; snippets it leaves out have nothing to report.
     """
     distinct = (snippets.groupBy("anchor", "key").agg(F.min("doc_id").alias("first"), F.count("*").alias("n"),
                                                       F.first("snippet").alias("snippet")))
+    many = stored(anchors.where(F.col("n") > shard).select("anchor"), "crowded-anchors")
     crowded = None
-    if crowd:
-        sizes = snippets.groupBy("anchor").agg(F.count_distinct("key").alias("size"))
-        anchors = stored(sizes.where(F.col("size") > shard).select("anchor"), "crowded-anchors")
-        if not anchors.isEmpty():
-            crowded = crowd(stored(distinct.join(anchors, "anchor", "left_semi"), "crowded-snippets"))
-            distinct = distinct.join(anchors, "anchor", "left_anti")
+    if not many.isEmpty():
+        crowded = crowd(stored(distinct.join(many, "anchor", "left_semi"), "crowded-snippets"))
+        distinct = distinct.join(many, "anchor", "left_anti")
     target = pa.schema([("key", pa.int64()), ("verdict", pa.list_(pa.int64()) if "array" in verdict else pa.binary())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -99,11 +99,11 @@ def remove_repeated_bytes(docs: DataFrame, size: int = REPEAT_BYTES) -> DataFram
     else, in this document or another.  Null texts are empty.  Equal rows repeat
     each other and each give a row.
     """
-    snippets = repeated_snippets(docs, _elements, size, _GRAM)
+    snippets, anchors = repeated_snippets(docs, _elements, size, _GRAM)
 
     def alone(snippet: bytes, first: int | None, n: int) -> bytes:
         return bytes([n > 1]) * (len(snippet) + 1 - size)
-    judged = judged_by_anchor(snippets, repeated_starts(size), alone, "binary", SHARD,
+    judged = judged_by_anchor(snippets, anchors, repeated_starts(size), alone, "binary", SHARD,
                              repeated_starts_of_crowd(size))
     marks = judged.where(F.instr(F.hex("verdict"), "01") > 0).groupBy("row").agg(
         F.collect_set(F.struct("start", "verdict")).alias("marks"))

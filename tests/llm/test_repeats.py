@@ -82,6 +82,24 @@ def test_bytes_around_one_line_are_spread_over_tasks(spark, monkeypatch):
     assert sorted(found, key=repr) == sorted(brute_bytes(rows, 200), key=repr)
 
 
+def test_phrases_around_one_line_are_spread_over_tasks(spark, monkeypatch):
+    monkeypatch.setattr(phrases, "SHARD", 10)
+
+    def counted(size, judge=phrases.first_documents):
+        def run(snippets):
+            assert len(snippets) < 20, "one task holds all snippets of an anchor"
+            return judge(size)(snippets)
+        return run
+    monkeypatch.setattr(phrases, "first_documents", counted)
+    # Made-up texts: a line shorter than a phrase, between words that only some texts share.
+    line = "all of these words stand in every text"
+    rows = [(i, f"{' '.join(f'x{i % 30}-{n}' for n in range(9))} {line} {' '.join(f'y{i % 40}-{n}' for n in range(9))}") for i in range(90)]
+    rows += around_one_line(random.Random(3))
+    found = [(r.doc_id, r.n_words, r.n_removed, bytes(r.kept))
+             for r in phrases.remove_repeated_phrases(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()]
+    assert sorted(found, key=repr) == sorted(brute_words(rows, 13), key=repr)
+
+
 def test_no_documents(spark):
     docs = spark.createDataFrame([], "doc_id bigint, text string")
     assert phrases.remove_repeated_phrases(docs).count() == suffixes.remove_repeated_bytes(docs).count() == 0
