@@ -18,6 +18,7 @@ arcs' byte labels.
 
 from __future__ import annotations
 
+import functools
 import hashlib
 import json
 import os
@@ -102,8 +103,9 @@ class TokenAutomaton:
         return tokens
 
 
+@functools.lru_cache(maxsize=1)
 def compile_automaton(vocabulary_path: str) -> TokenAutomaton:
-    """Compile a byte-level vocabulary file (JSON with ``vocab`` and ``merges``)."""
+    """Compile a byte-level vocabulary file (JSON with ``vocab`` and ``merges``), once for repeated calls."""
     with open(vocabulary_path, encoding="utf-8") as file:
         content = json.load(file)
     symbols = byte_symbols()
@@ -116,31 +118,33 @@ def compile_automaton(vocabulary_path: str) -> TokenAutomaton:
     merges = [(label(u), label(v)) for u, v in merges]
     size = 1 + max(token_of.values())
     row_of, column_of = [0] * size, [0] * size
-    # How many tokens share each row and column of the table.
+    # How many tokens share each row and column of the table, whose columns are bits.
     rows, columns = [256], [256]
-    table = np.ones((1024, 1024), dtype=bool)
+    table = np.full((1024, 128), 255, dtype=np.uint8)
     for u_label, v_label in merges:
         u, v, merged = token_of[u_label], token_of[v_label], token_of[u_label + v_label]
         row_of[merged] = row_of[v]
         rows[row_of[v]] += 1
         if rows[row_of[u]] > 1:
             if len(rows) == len(table):
-                table = np.concatenate([table, np.ones_like(table[:2048])])
+                table = np.concatenate([table, np.full_like(table[:2048], 255)])
             rows[row_of[u]] -= 1
             table[len(rows)] = table[row_of[u]]
             row_of[u] = len(rows)
             rows.append(1)
         if columns[column_of[v]] > 1:
-            if len(columns) == table.shape[1]:
-                table = np.concatenate([table, np.ones_like(table[:, :2048])], axis=1)
+            if len(columns) == 8 * table.shape[1]:
+                table = np.concatenate([table, np.full_like(table[:, :256], 255)], axis=1)
             columns[column_of[v]] -= 1
-            table[:, len(columns)] = table[:, column_of[v]]
-            column_of[v] = len(columns)
+            old, new = column_of[v], len(columns)
+            # Bits of new columns are set, so only those unset in the old one change.
+            table[:len(rows), new >> 3] &= ~((~table[:len(rows), old >> 3] >> (old & 7) & 1) << (new & 7))
+            column_of[v] = new
             columns.append(1)
-        table[row_of[u], column_of[v]] = False
+        table[row_of[u], column_of[v] >> 3] &= 255 ^ 1 << (column_of[v] & 7)
         column_of[merged] = column_of[u]
         columns[column_of[u]] += 1
-    packed = np.packbits(table[:len(rows), :len(columns)], axis=1, bitorder="little")
+    packed = table[:len(rows), :(len(columns) + 7) >> 3]
     special = {t["content"].encode(): t["id"] for t in content.get("added_tokens", ())}
     return TokenAutomaton(token_of, row_of, column_of, [r.tobytes() for r in packed], special)
 
