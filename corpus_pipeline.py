@@ -29,14 +29,38 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFra
     return reject_toxic(docs, read_table(spark, tables_dir, "labels"))
 
 
+def _with_unique_ids(docs: DataFrame) -> DataFrame:
+    """``doc_id``, ``text``, ``document`` (all columns) of every row, with an id of its own.
+
+    The first row with an id keeps it.  Further rows with that id, and rows without
+    one, get ids after all others (before them, if there are ids from 2**62 on).
+    """
+    rows = docs.select("doc_id", "text", F.struct(*docs.columns).alias("document"))
+    seen = docs.groupBy("doc_id").agg(F.count("*").alias("n")).where("n > 1 OR doc_id IS NULL").select("doc_id")
+    seen = stored(seen, "repeated-ids")
+    if seen.isEmpty():
+        return rows
+    known = F.col("doc_id").eqNullSafe(F.col("seen"))
+    seen = seen.withColumnRenamed("doc_id", "seen")
+    # Stored, since the numbers depend on how the rows are dealt to tasks.
+    odd = stored(rows.join(seen, known, "left_semi").withColumn("number", F.monotonically_increasing_id()), "odd-rows")
+    first = odd.where("doc_id IS NOT NULL").groupBy("doc_id").agg(F.min("number").alias("number")).select(
+        "number", F.col("doc_id").alias("own"))
+    lowest, highest = docs.agg(F.coalesce(F.min("doc_id"), F.lit(0)), F.coalesce(F.max("doc_id"), F.lit(0))).first()
+    spare = highest + 1 if highest < 2**62 else lowest - 1 - odd.agg(F.max("number")).first()[0]
+    odd = odd.join(first, "number", "left").select(
+        F.coalesce("own", F.col("number") + spare).alias("doc_id"), "text", "document")
+    return rows.join(seen, known, "left_anti").unionByName(odd)
+
+
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """One document of each group of near duplicates, that with the smallest id.
 
-    Rows that share an id share their fate; rows without id are kept.
+    Repeated rows are copies like any other; rows without id come last.
     """
-    found = near_duplicates(docs).where("doc_id IS NOT NULL")
-    gone = found.groupBy("doc_id").agg(F.max("kept").alias("kept")).where("NOT kept").select("doc_id")
-    return docs.join(gone, "doc_id", "left_anti").select(*docs.columns)
+    rows = _with_unique_ids(docs)
+    gone = near_duplicates(rows).where("NOT kept").select("doc_id")
+    return rows.join(gone, "doc_id", "left_anti").select("document.*")
 
 
 def drop_repeated_phrases(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -46,11 +70,10 @@ def drop_repeated_phrases(spark: SparkSession, docs: DataFrame, tables_dir: str)
     """
     cut = remove_repeated_phrases(docs).where("n_removed > 0").select("row", "n_words", "n_removed", "kept").distinct()
     key = F.xxhash64("doc_id", F.coalesce(F.col("text").cast("binary"), F.lit(b"")))
-    changed = docs.withColumn("_row", key).join(stored(cut, "cut-texts").withColumnsRenamed(
-        {"row": "_row", "n_words": "_words", "n_removed": "_removed", "kept": "_kept"}), "_row", "left")
-    changed = changed.where("_removed IS NULL OR _removed < _words")
-    changed = changed.withColumn("text", F.coalesce(F.decode("_kept", "UTF-8"), "text"))
-    return _recounted(changed.select(*docs.columns))
+    rows = docs.select(key.alias("row"), F.struct(*docs.columns).alias("document"))
+    changed = rows.join(stored(cut, "cut-texts"), "row", "left").where("n_removed IS NULL OR n_removed < n_words")
+    text = F.coalesce(F.decode("kept", "UTF-8"), "document.text")
+    return _recounted(changed.select(*(text.alias(c) if c == "text" else F.col("document")[c].alias(c) for c in docs.columns)))
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
