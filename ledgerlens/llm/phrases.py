@@ -94,7 +94,8 @@ def repeated_phrases(docs: DataFrame, size: int = PHRASE_WORDS) -> DataFrame:
         return [_NO_ID if first is None else first] * (snippet.count(b" ") + 2 - size)
     judged = judged_by_anchor(snippets, anchors, first_documents(size), alone, "array<bigint>", SHARD,
                              first_documents_of_crowd(size))
-    earlier = F.transform("verdict", lambda first, i: F.when(first < F.col("doc_id"), F.col("start") + i))
+    earlier = F.transform("verdict", lambda first, i: F.when(
+        first < F.coalesce("doc_id", F.lit(_NO_ID)), F.col("start") + i))
     return (judged.select("row", F.array_compact(earlier).alias("starts")).where("size(starts) > 0")
             .groupBy("row").agg(F.array_distinct(F.flatten(F.collect_list("starts"))).alias("starts")))
 

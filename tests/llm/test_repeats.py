@@ -28,7 +28,7 @@ def brute_words(rows, size):
     for i, words in split:
         gone = set()
         for s in range(len(words) - size + 1):
-            if first.get(tuple(words[s:s + size]), 10**9) < (10**8 if i is None else i) and i is not None:
+            if first.get(tuple(words[s:s + size]), 10**9) < (10**8 if i is None else i):
                 gone.update(range(s, s + size))
         yield i, len(words), len(gone), " ".join(w for p, w in enumerate(words) if p not in gone).encode()
 
