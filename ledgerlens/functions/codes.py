@@ -134,6 +134,13 @@ def number_or_zero(c: Column | str) -> Column:
         plain_decimal(c))
 
 
+def whole_count(c: Column | str) -> Column:
+    """A stored count as a number; text that isn't a whole number, or NULL, ends the job with an error."""
+    text = F.trim(_col(c))
+    message = F.concat(F.lit("not a whole number: "), F.coalesce(F.concat(F.lit("'"), _col(c), F.lit("'")), F.lit("NULL")))
+    return F.when(text.rlike(r"^[+-]?[0-9]+\z"), text.cast("bigint")).otherwise(F.raise_error(message).cast("bigint"))
+
+
 def month_start(ts: Column | str) -> Column:
     """First day of the calendar month of a timestamp, as a date."""
     return F.trunc(F.to_date(_col(ts)), "month")

@@ -34,6 +34,12 @@ class AppendTable:
     def has(self, batch_id: int) -> bool:
         return path_exists(self.spark, self._entry(batch_id))
 
+    def last_batch(self) -> int | None:
+        """The greatest committed batch number, None before the first."""
+        names = [n for n in list_dir(self.spark, f"{self.path}/{_LOG}")
+                 if n.endswith(".json") and not n.startswith(".")]
+        return max((int(n.removesuffix(".json")) for n in names), default=None)
+
     def append(self, rows: DataFrame, batch_id: int) -> bool:
         """Write ``rows`` as batch ``batch_id``; False if it was committed before."""
         if self.has(batch_id):

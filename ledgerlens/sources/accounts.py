@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.operators.dedupe import once_per_key
-from ledgerlens.sources.tables import read_table, trim_codes
+from ledgerlens.sources.tables import CODE_COLUMNS, read_table, trim_codes
 
 # Columns whose equal values mark copies of one record, per extract.
 COPY_KEYS = {
@@ -32,13 +32,19 @@ class Sources:
     only rows of those projects (codes compared without trailing blanks), so
     each report built on these sources is limited to the listed projects.
     The filter is applied right after the scan, before any shuffle.
+
+    With ``upper_codes`` set, the codes and flags of cleaned tables are read in
+    upper case, for extracts whose users type 'abc-1' and 'ABC-1' for one project.
     """
 
     def __init__(self, spark: SparkSession, tables_dir: str,
-                 projects: Sequence[str] | None = None):
+                 projects: Sequence[str] | None = None, upper_codes: bool = False):
         self.spark = spark
         self.tables_dir = tables_dir
+        self.upper_codes = upper_codes
         self.projects = [p.rstrip() for p in projects] if projects is not None else None
+        if upper_codes and self.projects is not None:
+            self.projects = [p.upper() for p in self.projects]
 
     def _project_range(self) -> Column:
         """A range on the stored code holding every padded form of the listed codes.
@@ -66,9 +72,11 @@ class Sources:
         """
         df = read_table(self.spark, self.tables_dir, name)
         listed = self.projects is not None and "wbs1" in df.columns
-        if listed:
+        if listed and not self.upper_codes:
             df = df.filter(self._project_range())
         df = trim_codes(df)
+        if self.upper_codes:
+            df = df.withColumns({c: F.upper(c) for c in df.columns if c in CODE_COLUMNS})
         if listed:
             df = df.filter(F.col("wbs1").isin(self.projects))
         if where is not None:
