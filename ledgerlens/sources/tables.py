@@ -56,6 +56,13 @@ SCHEMAS: dict[str, T.StructType] = {
         ("batch", S), ("seq", T.IntegerType()), ("ref_no", S), ("wbs1", S), ("wbs2", S),
         ("account", S), ("amount", MONEY), ("trans_date", TS)),
     "report_exports": _schema(("path", S), ("modified_at", TS), ("content", S)),
+    "past_phases": _schema(
+        ("phase_id", T.LongType()), ("wbs1", S), ("wbs2", S), ("name", S), ("org", S),
+        ("charge_type", S), ("rev_type", S), ("fee", MONEY), ("start_date", T.DateType()),
+        ("end_date", T.DateType())),
+    "phase_progress": _schema(
+        ("phase_id", T.LongType()), ("period", T.IntegerType()), ("pct_comp", PERCENT),
+        ("cost_to_date", MONEY), ("hours_to_date", MONEY)),
     "dictionary_pages": _schema(("url", S), ("html", S), ("fetched_at", TS)),
 }
 
