@@ -16,7 +16,7 @@ take a rare phrase for a frequent one, which costs time but no correctness.
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -131,7 +131,7 @@ class PairCounter:
 
 
 def _count_pairs(docs: DataFrame, length: int, bits: np.ndarray, ranked: np.ndarray) -> DataFrame:
-    """``key``, ``left``, ``right``, ``n`` of phrases one word longer than ``length``, from each task."""
+    """``left``, ``right``, ``n`` of phrases one word longer than ``length``, from each task."""
     shared = docs.sparkSession.sparkContext.broadcast((bits, ranked))
     end = _words.of([_END])[0]
 
@@ -153,13 +153,19 @@ def _count_pairs(docs: DataFrame, length: int, bits: np.ndarray, ranked: np.ndar
         counter = PairCounter(length, *shared.value)
 
         def batch(left: np.ndarray, right: np.ndarray, n: np.ndarray) -> pa.RecordBatch:
-            columns = [joined(left, right).view(np.int64), left.view(np.int64), right.view(np.int64), n.astype(np.int64)]
-            return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["key", "left", "right", "n"])
+            columns = [left.view(np.int64), right.view(np.int64), n.astype(np.int64)]
+            return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["left", "right", "n"])
         for block in blocks(batches):
             yield batch(*counter.add(*block))
         for found in counter.dense():
             yield batch(*found)
-    return _by_lang(docs).mapInArrow(run, "key bigint, left bigint, right bigint, n bigint")
+    return _by_lang(docs).mapInArrow(run, "left bigint, right bigint, n bigint")
+
+
+def _with_key(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        left, right = (batch.column(c).to_numpy().view(np.uint64) for c in ("left", "right"))
+        yield batch.append_column("key", pa.array(joined(left, right).view(np.int64)))
 
 
 def _mark(bits: np.ndarray, phrases: DataFrame) -> None:
@@ -194,7 +200,8 @@ def frequent_phrases(docs: DataFrame, frequent: int = FREQUENT, longest: int = L
     for length in range(1, longest):
         _mark(bits, found[-1])
         pairs = _count_pairs(docs, length, bits, _ranking(found[-1]))
-        pairs = pairs.groupBy("key", "left", "right").agg(F.sum("n").alias("n")).where(F.col("n") >= frequent)
+        pairs = (pairs.groupBy("left", "right").agg(F.sum("n").alias("n")).where(F.col("n") >= frequent)
+                 .mapInArrow(_with_key, "left bigint, right bigint, n bigint, key bigint"))
         before = found[-1].select(F.col("key").alias("left"), "lang", "phrase", "beginnings")
         after = found[-1].select(F.col("key").alias("right"), "last", "ends")
         found.append(stored(pairs.join(before, "left").join(after, "right").select(
