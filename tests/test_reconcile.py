@@ -7,14 +7,17 @@ preamble and titles are made up for the test.
 from __future__ import annotations
 
 import csv
+import datetime as dt
 import io
 from decimal import Decimal
 
+from pyspark.sql import Row
 from pyspark.sql import functions as F
 
-from ledgerlens.plans import catalog, tracking
+from ledgerlens.functions.codes import BILLED_ACCOUNTS, account_number, in_accounts
+from ledgerlens.plans import catalog, quality, tracking
 from ledgerlens.plans.reconcile import (
-    NUMERIC_FIELDS, REPORT_CELLS, computed_rows, reconcile, report_keys, report_rejects,
+    NUMERIC_FIELDS, REPORT_CELLS, computed_rows, reconcile, reconcile_report, report_keys, report_rejects,
 )
 from ledgerlens.sources.accounts import Sources
 from ledgerlens.sources.reports import report_records
@@ -105,3 +108,37 @@ def test_records_are_numbered_by_file_position(spark):
     rows = sorted((r.path, r.record_no, r.cells) for r in report_records(exports).collect())
     assert rows == [("f.csv", 4, ["a", "two\nlines", "c"]), ("f.csv", 5, []),
                     ("f.csv", 6, ["last", 'x "quoted"'])]
+
+
+def test_every_status_and_a_key_correction(spark, tables):
+    def row(project, phase, **values):
+        return Row(project_number=project, phase_name=phase, **{m: values.get(m) for m in REPORT_CELLS})
+    fee = {"approved_po_amount": Decimal(50), "billing_type": "FF"}
+    reported = [row("P-1", "1", **fee), row("P-1", "1", **{**fee, "total_spent": Decimal(3)}), row("P-1", "1", **{**fee, "billing_type": "TM"}),
+                row("P-1", "1", **{**fee, "materials_spent": "1,000"}), row("P-9", "1", **fee), row("P-2", "1", **fee)]
+    folder = tables({
+        "projects": [{"wbs1": p, "wbs2": "1", "rev_type": "FF", "fee": Decimal(50), "pct_comp": Decimal(0)} for p in ("P-1", "P-2 EXTRA")],
+        "report_exports": [{"path": "a.csv", "content": _render(reported)}]})
+    src = Sources(spark, folder)
+    found = reconcile_report(src).orderBy("record_no").collect()
+    assert [r.status for r in found] == ["match", "differs", "differs", "bad_number", "missing", "missing"]
+    assert found[1].total_spent == -3 and found[2].billing_type is False and found[3].materials_spent is None
+    assert all(found[4][m] is None for m in REPORT_CELLS)
+    corrected = reconcile_report(src, {"P-2 ; 1": ("P-2 EXTRA", "1")}).orderBy("record_no").collect()
+    assert [r.status for r in corrected] == ["match", "differs", "differs", "bad_number", "missing", "match"]
+    assert corrected[5].wbs == "P-2 EXTRA ; 1"
+
+
+def test_postings_are_late_after_more_than_30_whole_days(spark, tables):
+    start = dt.datetime(2024, 1, 1)
+    folder = tables({"ledger_lines": [
+        {"ledger": "AP", "pkey": str(i), "period": 202401, "amount": Decimal(1), "trans_date": start, "posted_at": start + dt.timedelta(days=30, hours=h)}
+        for i, h in enumerate((0, 23, 24, 50))]})
+    late = quality.late_postings_job(spark, folder).first()
+    assert (late.late, late.postings, late.max_lag_days) == (2, 4, 32)
+
+
+def test_accounts_keep_all_their_decimals(spark):
+    codes = spark.createDataFrame([("401.00001",), ("401.0000",), (" 401",), ("n/a",)], "account string")
+    found = codes.select(in_accounts(account_number("account"), BILLED_ACCOUNTS)).collect()
+    assert [r[0] for r in found] == [False, True, True, False]
