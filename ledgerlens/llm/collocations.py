@@ -200,8 +200,9 @@ def frequent_phrases(docs: DataFrame, frequent: int = FREQUENT, longest: int = L
     for length in range(1, longest):
         _mark(bits, found[-1])
         pairs = _count_pairs(docs, length, bits, _ranking(found[-1]))
-        pairs = (pairs.groupBy("left", "right").agg(F.sum("n").alias("n")).where(F.col("n") >= frequent)
-                 .mapInArrow(_with_key, "left bigint, right bigint, n bigint, key bigint"))
+        # Stored, so that the joins below don't read the documents once more.
+        pairs = stored(pairs.groupBy("left", "right").agg(F.sum("n").alias("n")).where(F.col("n") >= frequent)
+                       .mapInArrow(_with_key, "left bigint, right bigint, n bigint, key bigint"), "frequent-pairs")
         before = found[-1].select(F.col("key").alias("left"), "lang", "phrase", "beginnings")
         after = found[-1].select(F.col("key").alias("right"), "last", "ends")
         found.append(stored(pairs.join(before, "left").join(after, "right").select(
