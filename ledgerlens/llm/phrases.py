@@ -9,15 +9,16 @@ Spark finds the earliest document of each by grouping them by hash.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from itertools import chain
 
 import ahocorasick
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.llm.repeats import judged_by_anchor, repeated_snippets, with_row_key
+from ledgerlens.llm.repeats import repeated_stretches, with_row_key
 from ledgerlens.llm.texts import WordHashes, map_rows, read_table, run_hashes, stored
 
 #: Words of a phrase.
@@ -86,17 +87,44 @@ def first_documents_of_crowd(size: int) -> Callable[[DataFrame], DataFrame]:
     return crowd
 
 
+def _earliest_in_snippets(snippets: DataFrame, size: int) -> DataFrame:
+    """``key``, ``verdict``: the smallest document id of each phrase of every snippet.
+
+    Whole anchors go to a task until it has ``SHARD`` snippets.  Anchors with more
+    than that might not fit a task, so their phrases are rows.
+    """
+    crowded = stored(snippets.groupBy("anchor").count().where(F.col("count") > SHARD).select("anchor"), "crowded-anchors")
+    judge, target = first_documents(size), pa.schema([("key", pa.int64()), ("verdict", pa.list_(pa.int64()))])
+
+    def judged(rows: list[tuple]) -> pa.RecordBatch:
+        verdicts = list(judge([(snippet, first, n) for _, _, n, first, snippet in rows]))
+        return pa.RecordBatch.from_arrays([pa.array([r[1] for r in rows], pa.int64()), pa.array(verdicts, target.field(1).type)],
+                                          schema=target)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows: list[tuple] = []
+        for batch in batches:
+            for row in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+                if len(rows) >= SHARD and row[0] != rows[-1][0]:
+                    yield judged(rows)
+                    rows = []
+                rows.append(row)
+        if rows:
+            yield judged(rows)
+    given = snippets.select("anchor", "key", "n", "first", "snippet")
+    few = given.join(crowded, "anchor", "left_anti").repartition("anchor").sortWithinPartitions("anchor")
+    crowd = first_documents_of_crowd(size)(given.join(crowded, "anchor", "left_semi"))
+    return few.mapInArrow(run, "key bigint, verdict array<bigint>").unionByName(crowd)
+
+
 def repeated_phrases(docs: DataFrame, size: int = PHRASE_WORDS) -> DataFrame:
-    """``row``, ``covered``: word ranges of each document that lie in phrases of earlier documents."""
-    snippets, anchors = repeated_snippets(docs, _elements, size, _GRAM)
-
-    def alone(snippet: bytes, first: int | None, n: int) -> list[int]:
-        return [_NO_ID if first is None else first] * (snippet.count(b" ") + 2 - size)
-    judged = judged_by_anchor(snippets, anchors, first_documents(size), alone, "array<bigint>", SHARD,
-                             first_documents_of_crowd(size))
-    earlier = F.transform("verdict", lambda first, i: F.when(
-        first < F.coalesce("doc_id", F.lit(_NO_ID)), F.col("start") + i))
-    return (judged.select("row", F.array_compact(earlier).alias("starts")).where("size(starts) > 0")
+    """``row``, ``starts``: where phrases of earlier documents begin in each document, in words."""
+    whole, varied, snippets = repeated_stretches(docs, _elements, size, _GRAM)
+    own = F.coalesce("doc_id", F.lit(_NO_ID))
+    whole = whole.where(F.col("first") < own).select("row", F.sequence("start", F.expr("start + size - 1")).alias("starts"))
+    earlier = F.transform("verdict", lambda first, i: F.when(first < own, F.col("start") + i))
+    varied = varied.join(_earliest_in_snippets(snippets, size), "key").select("row", F.array_compact(earlier).alias("starts"))
+    return (whole.unionByName(varied.where("size(starts) > 0"))
             .groupBy("row").agg(F.array_distinct(F.flatten(F.collect_list("starts"))).alias("starts")))
 
 

@@ -4,16 +4,18 @@ A window is a run of ``window`` consecutive elements (words or bytes).  Shipping
 every window would multiply the corpus, so each window is represented by its
 anchor: the run of ``gram`` elements inside it with the smallest hash.  Equal
 windows have equal anchors at the same offset, and neighbouring windows mostly
-share theirs, so a text has few anchors.  Only stretches whose anchor occurs again
-are cut out as snippets; equal snippets are counted before anything is compared.
+share theirs, so a text is a row of few stretches of windows with one anchor.
+Stretches are compared by hash first.  Most anchors always stand in the same
+stretch, which then repeats as a whole; only where one anchor has different
+stretches is their text cut out, once for each different one.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
+from functools import lru_cache
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,10 +24,20 @@ from ledgerlens.llm.texts import map_rows, stored, utf8
 #: Windows that are looked at in one go; longer texts are handled piece by piece.
 _PIECE = 1 << 20
 _POSITION = np.uint64(0xFFFFFF)
+_BASE = 0x9E3779B97F4A7C15
 
 
-def stretches(values: np.ndarray, window: int, gram: int) -> Iterator[tuple[int, int, int]]:
-    """(first window, number of windows, anchor) of the stretches of windows with a common anchor.
+@lru_cache(maxsize=2)
+def _powers(count: int) -> tuple[np.ndarray, np.ndarray]:
+    """The first powers of the base and of its inverse, modulo 2**64."""
+    one = np.ones(1, np.uint64)
+    return tuple(np.concatenate((one, np.cumprod(np.full(count - 1, base, np.uint64))))
+                 for base in (_BASE, pow(_BASE, -1, 1 << 64)))
+
+
+def stretches(values: np.ndarray, window: int, gram: int) -> Iterator[tuple[np.ndarray, ...]]:
+    """The stretches of windows with a common anchor, as arrays for each piece of a text:
+    first window, number of windows, offset of the anchor, anchor, and a hash of all their elements.
 
     ``values`` are the elements' numbers; ``gram`` is a power of two.
     """
@@ -47,7 +59,13 @@ def stretches(values: np.ndarray, window: int, gram: int) -> Iterator[tuple[int,
         anchors = (lowest & _POSITION).astype(np.int64)
         starts = np.flatnonzero(np.diff(anchors, prepend=-1))
         sizes = np.diff(starts, append=len(anchors))
-        yield from zip((starts + begin).tolist(), sizes.tolist(), hashes[anchors[starts]].view(np.int64).tolist(), strict=True)
+        powers, inverse = _powers(max(1 << 14, 1 << len(hashes).bit_length()))
+        mixed = hashes ^ (hashes >> np.uint64(32))
+        sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(mixed * powers[:len(mixed)], dtype=np.uint64)))
+        keys = (sums[starts + sizes + span - 1] - sums[starts]) * inverse[starts] + sizes.astype(np.uint64)
+        keys = (keys ^ (keys >> np.uint64(31))) * np.uint64(0xD6E8FEB86659FD93)
+        at = anchors[starts]
+        yield starts + begin, sizes, at - starts, hashes[at].view(np.int64), keys.view(np.int64)
 
 
 def with_row_key(docs: DataFrame) -> DataFrame:
@@ -56,78 +74,45 @@ def with_row_key(docs: DataFrame) -> DataFrame:
     return rows.select(F.xxhash64("doc_id", "text").alias("row"), "doc_id", "text")
 
 
-def repeated_snippets(docs: DataFrame, elements: Callable[[bytes], tuple[np.ndarray, Callable[[int, int], bytes]]],
-                      window: int, gram: int) -> tuple[DataFrame, DataFrame]:
-    """Stretches whose anchor occurs more than once, as ``row``, ``doc_id``, ``start``, ``anchor``, ``snippet``,
-    and these anchors with the number ``n`` of their stretches.
+def repeated_stretches(docs: DataFrame, elements: Callable[[bytes], tuple[np.ndarray, Callable[[int, int], bytes]]],
+                       window: int, gram: int) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """All stretches whose anchor occurs again, in three tables.
+
+    * ``row``, ``doc_id``, ``start``, ``size``, ``first``: stretches that repeat as a whole,
+      with the smallest ``doc_id`` that has them;
+    * ``row``, ``doc_id``, ``start``, ``key``: stretches whose anchor also stands in others;
+    * ``anchor``, ``key``, ``n``, ``first``, ``lead``, ``snippet``: each different one of the latter, with
+      its number of occurrences, smallest ``doc_id``, offset of the anchor, and text.
 
     ``elements(text)`` gives the numbers of a text's elements and a function that
     cuts out a range of them.
     """
     keyed = with_row_key(docs)
 
-    def anchors(row: int, text: bytes) -> Iterable[tuple]:
-        found = np.array([a for _, _, a in stretches(elements(text)[0], window, gram)], dtype=np.int64)
-        return [(row, found)] if len(found) else []
-    listed = stored(map_rows(keyed.select("row", "text"), anchors, "row bigint, anchors array<bigint>"), "anchors")
-    placed = listed.select("row", F.explode("anchors").alias("anchor"))
-    # Stored, so that the join below shuffles on its own and its skewed partitions can be split.
-    again = stored(placed.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1"), "common-anchors")
-    wanted = placed.join(again, "anchor", "left_semi").groupBy("row").agg(F.collect_set("anchor").alias("anchors"))
-
-    def cut(row: int, doc_id: int, text: bytes, anchors: list[int]) -> Iterable[tuple]:
-        values, part = elements(text)
-        wanted = set(anchors)
-        return [(row, doc_id, start, anchor, part(start, start + size + window - 1))
-                for start, size, anchor in stretches(values, window, gram) if anchor in wanted]
-    snippets = map_rows(keyed.join(wanted, "row"), cut, "row bigint, doc_id bigint, start bigint, anchor bigint, snippet binary")
-    return stored(snippets.withColumn("key", F.xxhash64("anchor", "snippet")), "snippets"), again
-
-
-def judged_by_anchor(snippets: DataFrame, anchors: DataFrame, judge: Callable[[list[tuple]], Iterable[object]],
-                     alone: Callable[[bytes, int, int], object], verdict: str, shard: int,
-                     crowd: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """Verdicts on distinct snippets: ``row``, ``start``, ``verdict`` for every snippet.
-
-    ``judge`` gets all distinct snippets of some anchors, less than twice ``shard``,
-    as (snippet, smallest doc_id, occurrences), and gives a verdict for each.  A
-    snippet that shares its anchor with no other one is left to ``alone``.  Anchors
-    with more than ``shard`` snippets might not fit a task: ``crowd`` gets the distinct
-    ones as rows (``anchor``, ``key``, ``first``, ``n``, ``snippet``) and returns
-    ``key``, ``verdict``; snippets it leaves out have nothing to report.
-    """
-    distinct = (snippets.groupBy("anchor", "key").agg(F.min("doc_id").alias("first"), F.count("*").alias("n"),
-                                                      F.first("snippet").alias("snippet")))
-    many = stored(anchors.where(F.col("n") > shard).select("anchor"), "crowded-anchors")
-    crowded = None
-    if not many.isEmpty():
-        crowded = crowd(stored(distinct.join(many, "anchor", "left_semi"), "crowded-snippets"))
-        distinct = distinct.join(many, "anchor", "left_anti")
-    target = pa.schema([("key", pa.int64()), ("verdict", pa.list_(pa.int64()) if "array" in verdict else pa.binary())])
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows: list[tuple] = []
-        for batch in batches:
-            for row in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-                if len(rows) >= shard and row[0] != rows[-1][0]:
-                    yield _judged(rows)
-                    rows = []
-                rows.append(row)
-        if rows:
-            yield _judged(rows)
-
-    def _judged(rows: list[tuple]) -> pa.RecordBatch:
-        anchors = np.array([r[0] for r in rows])
-        same = np.concatenate(([False], anchors[1:] == anchors[:-1], [False]))
-        compared = (same[1:] | same[:-1]).tolist()
-        given = [(snippet, first, n) for _, _, first, n, snippet in rows]
-        several = [g for g, c in zip(given, compared, strict=True) if c]
-        found = iter(judge(several) if several else ())
-        verdicts = [next(found) if c else alone(*g) for g, c in zip(given, compared, strict=True)]
-        return pa.RecordBatch.from_arrays([pa.array([r[1] for r in rows], pa.int64()),
-                                           pa.array(verdicts, target.field("verdict").type)], schema=target)
-    together = distinct.repartition("anchor").sortWithinPartitions("anchor").select("anchor", "key", "first", "n", "snippet")
-    judged = together.mapInArrow(run, f"key bigint, verdict {verdict}")
-    if crowded is not None:
-        judged = judged.unionByName(crowded)
-    return snippets.select("row", "doc_id", "start", "key").join(judged, "key").drop("key")
+    def listed(row: int, doc_id: int, text: bytes) -> Iterable[tuple]:
+        return [(row, doc_id, *found) for found in stretches(elements(text)[0], window, gram)]
+    columns = ["start", "size", "lead", "anchor", "key"]
+    pieces = stored(map_rows(keyed, listed, "row bigint, doc_id bigint, " + ", ".join(f"{c} array<bigint>" for c in columns)),
+                    "stretches")
+    placed = pieces.select("row", "doc_id", F.explode(F.arrays_zip(*columns)).alias("s")).select("row", "doc_id", "s.*")
+    again = stored(placed.groupBy("anchor").agg(F.count("*").alias("n"), F.min("doc_id").alias("first"),
+                                                (F.min("key") != F.max("key")).alias("varies"))
+                   .where("n > 1").drop("n"), "common-anchors")
+    # Stored, so that the joins that follow shuffle on their own and their skewed partitions can be split.
+    found = stored(placed.join(again, "anchor"), "common-stretches")
+    varied = found.where("varies")
+    holder = F.min(F.struct("row", "start", "size", "lead")).alias("holder")
+    different = varied.groupBy("anchor", "key").agg(F.count("*").alias("n"), F.min("doc_id").alias("first"), holder)
+    wanted = different.groupBy(F.col("holder.row").alias("row")).agg(F.collect_list(F.struct(
+        "anchor", "key", "n", "first", "holder.lead", "holder.start", "holder.size")).alias("wanted"))
+
+    def cut(text: bytes, wanted: list[dict]) -> Iterable[tuple]:
+        part = elements(text)[1]
+        return [(*(w[c] for c in ("anchor", "key", "n", "first", "lead")), part(w["start"], w["start"] + w["size"] + window - 1))
+                for w in wanted]
+    # Equal rows have one key, so each of them gives the same snippets.
+    snippets = map_rows(keyed.join(wanted, "row").select("text", "wanted"), cut,
+                        "anchor bigint, key bigint, n bigint, first bigint, lead bigint, snippet binary")
+    return (found.where("NOT varies").select("row", "doc_id", "start", "size", "first"),
+            varied.select("row", "doc_id", "start", "key"),
+            stored(snippets.dropDuplicates(["anchor", "key"]), "snippets"))

@@ -1,11 +1,11 @@
-"""Removal of byte strings that occur more than once, by prefix doubling.
-
-Positions are ranked by the bytes that follow them.  The rank over twice the
-length comes from sorting pairs of ranks, that of a position and that of the
-position behind it; positions whose rank is unique drop out, and ranking ends at
-the threshold.  Only positions in snippets around the same anchor can have equal
-ranks.  The snippets of most anchors are few and are ranked inside a task; where
-an anchor has more of them, each position is a row and Spark sorts the pairs.
+"""Removal of byte strings that occur more than once, by prefix doubling in Spark.
+
+Windows of the threshold's length that share an anchor are ranked together, from
+the anchor outwards.  A group of neighbouring windows has a core, the bytes that all of
+them contain.  Spark sorts pairs of ranks, that of the core so far and that of
+the bytes by which it grows; groups whose core is unique drop out.  The others
+are divided and their longer cores ranked again, until a group's whole extent
+occurs again or a single window, which is its own core, has reached the threshold.
 """
 
 from __future__ import annotations
@@ -13,83 +13,77 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession, Window
+import xxhash
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.llm.repeats import judged_by_anchor, repeated_snippets, with_row_key
+from ledgerlens.llm.repeats import repeated_stretches, with_row_key
 from ledgerlens.llm.texts import map_rows, read_table, stored
 
 #: Bytes from which a repeated string is removed.
 REPEAT_BYTES = 200
 _GRAM = 64
-#: Distinct snippets that are ranked together in a task.
-SHARD = 5_000
-#: Bytes by which positions that are rows are first compared.
-_HEAD = 25
+#: Windows of a group in each round of ranking.
+_WIDTHS = (64, 16, 4, 1)
 
 
 def _elements(text: bytes) -> tuple[np.ndarray, Callable[[int, int], bytes]]:
     return np.frombuffer(text, np.uint8), lambda start, end: text[start:end]
 
 
-def repeated_starts(size: int) -> Callable[[list[tuple]], Iterable[bytes]]:
-    """A judge that marks where in each snippet a string of ``size`` bytes begins that occurs again."""
-    def judge(snippets: list[tuple]) -> Iterable[bytes]:
-        text = np.frombuffer(b"".join(s for s, _, _ in snippets), np.uint8)
-        lengths = np.array([len(s) for s, _, _ in snippets])
-        ends = np.cumsum(lengths)
-        windows = lengths - size + 1
-        offsets = np.arange(windows.sum()) - np.repeat(np.cumsum(windows) - windows, windows)
-        starts = np.repeat(ends - lengths, windows) + offsets
-        times = np.repeat([n for _, _, n in snippets], windows)
-        # Snippets that occur several times repeat as a whole; the others' positions are ranked.
-        repeated = times > 1
-        rank = text.astype(np.int64)
-        length = 1
-        while length < size:
-            step = min(length, size - length)
-            pairs = rank[:-step] * (int(rank.max()) + 1) + rank[step:]
-            length += step
-            if length <= 4:
-                rank = pairs
-                continue
-            order = np.argsort(pairs, kind="stable")
-            new = np.concatenate(([0], np.cumsum(np.diff(pairs[order]) != 0)))
-            rank = np.empty_like(new)
-            rank[order] = new
-        of_window = rank[starts]
-        repeated |= np.bincount(of_window, weights=times)[of_window] > 1
-        return [m.tobytes() for m in np.split(repeated.astype(np.uint8), np.cumsum(windows)[:-1])]
-    return judge
-
-
-def repeated_starts_of_crowd(size: int) -> Callable[[DataFrame], DataFrame]:
-    """The same marks for any number of snippets, by Spark sorts of rank pairs.
-
-    A string that stands in many snippets is one row of the sort, and positions
-    whose rank is unique drop out before the next length.
+def _grown(size: int, before: int, width: int) -> Callable[..., Iterable[tuple]]:
+    """Divide groups of ``before`` windows into groups of ``width``, with the bytes that each adds to the core.
+
+    Windows are numbered by the bytes they have before the anchor.
     """
-    def mark(key: int, starts: list[int]) -> Iterable[tuple]:
-        marks = np.zeros(max(starts) + 1, np.uint8)
-        marks[starts] = 1
-        return [(key, marks.tobytes())]
-
-    def crowd(snippets: DataFrame) -> DataFrame:
-        heads = F.transform(F.sequence(F.lit(1), F.length("snippet") - (_HEAD - 1)),
-                            lambda at: F.substring("snippet", at, F.lit(_HEAD)))
-        places = snippets.select("key", "n", F.posexplode(heads).alias("at", "rank"))
-        length = _HEAD
-        while length < size:
-            step = min(length, size - length)
-            behind = Window.partitionBy("key").orderBy("at").rangeBetween(step, step)
-            pairs = stored(places.withColumn("next", F.max("rank").over(behind)).where("next IS NOT NULL"), "rank-pairs")
-            again = pairs.groupBy("rank", "next").agg(F.sum("n").alias("times")).where("times > 1")
-            ranks = stored(again.orderBy("rank", "next").select("rank", "next", F.monotonically_increasing_id().alias("new")),
-                           "ranks")
-            places = pairs.join(ranks, ["rank", "next"]).select("key", "n", "at", F.col("new").alias("rank"))
-            length += step
-        return map_rows(places.groupBy("key").agg(F.collect_list("at").alias("starts")), mark, "key bigint, verdict binary")
-    return crowd
+    def pairs(key: int, n: int, lead: int, snippet: bytes, groups: list[dict]) -> Iterable[tuple]:
+        furthest, least = size - _GRAM, lead - (len(snippet) - size)
+        for group in groups:
+            last = min(group["low"] + before - 1, furthest)
+            core, end = lead - group["low"], lead - last + size
+            for low in range(group["low"], last + 1, width):
+                high = min(low + width - 1, last)
+                if low > lead or high < least:
+                    continue
+                gained = snippet[lead - low:core] + snippet[end:lead - high + size]
+                # A group that goes beyond this stretch has an extent of its own.
+                inside = least <= low and high <= lead
+                extent = xxhash.xxh3_64_intdigest(snippet[lead - high:core] + snippet[end:lead - low + size]) if inside else key
+                yield (key, group["n"], group["rank"], low, _signed(xxhash.xxh3_64_intdigest(gained)), inside, _signed(extent),
+                       None if n > 1 else lead - high, high - low + 1)
+    return pairs
+
+
+def _signed(value: int) -> int:
+    return value - (1 << 64) if value >= 1 << 63 else value
+
+
+def repeated_windows(snippets: DataFrame, size: int) -> DataFrame:
+    """``key``, ``at``, ``count``: runs of windows in each snippet that occur again in any of them."""
+    found = [snippets.where("n > 1").select("key", F.lit(0).cast("long").alias("at"), (F.length("snippet") - (size - 1)).cast("long").alias("count"))]
+    groups = snippets.select("key", F.lit(0).cast("long").alias("low"), F.col("anchor").alias("rank"), "n")
+    before = size
+    for width in _WIDTHS:
+        by_snippet = groups.groupBy("key").agg(F.collect_list(F.struct("low", "rank", "n")).alias("groups"))
+        given = snippets.select("key", "n", "lead", "snippet").join(by_snippet, "key")
+        pairs = stored(map_rows(given, _grown(size, before, width), "key bigint, n bigint, rank bigint, low bigint, next bigint, "
+                                "inside boolean, extent bigint, at bigint, count bigint"), "rank-pairs")
+        # Groups of equal extent go on as one.
+        extents = stored(pairs.groupBy("rank", "low", "next", "inside", "extent").agg(
+            F.sum("n").alias("n"), F.min("key").alias("key")), "extents")
+        repeated = extents.where("inside AND n > 1").select("rank", "low", "next", "inside", "extent")
+        found.append(pairs.where("at IS NOT NULL").join(repeated, repeated.columns, "left_semi").select("key", "at", "count"))
+        if width > 1:
+            undecided = F.max(~F.col("inside") | (F.col("n") == 1))
+            again = extents.groupBy("rank", "low", "next").agg(F.count("*").alias("kinds"), undecided.alias("undecided"))
+            ranks = stored(again.where("kinds > 1 AND undecided").orderBy("rank", "next", "low").select(
+                "rank", "low", "next", F.monotonically_increasing_id().alias("new")), "ranks")
+            groups = extents.join(ranks, ["rank", "low", "next"]).select("key", "low", F.col("new").alias("rank"), "n")
+        before = width
+    union = found[0]
+    for more in found[1:]:
+        union = union.unionByName(more)
+    return union
 
 
 def remove_repeated_bytes(docs: DataFrame, size: int = REPEAT_BYTES) -> DataFrame:
@@ -99,21 +93,17 @@ def remove_repeated_bytes(docs: DataFrame, size: int = REPEAT_BYTES) -> DataFram
     else, in this document or another.  Null texts are empty.  Equal rows repeat
     each other and each give a row.
     """
-    snippets, anchors = repeated_snippets(docs, _elements, size, _GRAM)
-
-    def alone(snippet: bytes, first: int | None, n: int) -> bytes:
-        return bytes([n > 1]) * (len(snippet) + 1 - size)
-    judged = judged_by_anchor(snippets, anchors, repeated_starts(size), alone, "binary", SHARD,
-                             repeated_starts_of_crowd(size))
-    marks = judged.where(F.instr(F.hex("verdict"), "01") > 0).groupBy("row").agg(
-        F.collect_set(F.struct("start", "verdict")).alias("marks"))
+    whole, varied, snippets = repeated_stretches(docs, _elements, size, _GRAM)
+    varied = varied.join(repeated_windows(snippets, size), "key").select("row", (F.col("start") + F.col("at")).alias("start"), "count")
+    runs = whole.select("row", "start", F.col("size").alias("count")).unionByName(varied)
+    marks = runs.groupBy("row").agg(F.collect_set(F.struct("start", "count")).alias("marks"))
 
     def cut(row: int, doc_id: int, text: bytes, marks: list[dict] | None) -> Iterable[tuple]:
         edges = np.zeros(len(text) + 1, np.int64)
-        for mark in marks or ():
-            at = mark["start"] + np.flatnonzero(np.frombuffer(mark["verdict"], np.uint8))
-            np.add.at(edges, at, 1)
-            np.add.at(edges, at + size, -1)
+        if marks:
+            start = np.array([m["start"] for m in marks])
+            np.add.at(edges, start, 1)
+            np.add.at(edges, start + [m["count"] + size - 1 for m in marks], -1)
         gone = np.cumsum(edges[:-1]) > 0
         left = text if not gone.any() else np.frombuffer(text, np.uint8)[~gone].tobytes()
         spans = int((np.diff(gone.astype(np.int8), prepend=0) == 1).sum())

@@ -121,8 +121,21 @@ def run_hashes(values: np.ndarray, size: int) -> np.ndarray:
     return total ^ (total >> np.uint64(29))
 
 
+#: Spark's setting that removes a query's shuffle files as soon as it has ended.
+_REMOVE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
-    """``df`` written once below the shared checkpoint folder and read back."""
-    path = scratch_path(df.sparkSession, name)
-    df.write.option("compression", "zstd").parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    """``df`` written once below the shared checkpoint folder and read back.
+
+    What it shuffled is of no use once it is written, so that is removed at once.
+    """
+    spark = df.sparkSession
+    path = scratch_path(spark, name)
+    before = spark.conf.get(_REMOVE_SHUFFLES)
+    spark.conf.set(_REMOVE_SHUFFLES, "true")
+    try:
+        df.write.option("compression", "zstd").parquet(path)
+    finally:
+        spark.conf.set(_REMOVE_SHUFFLES, before)
+    return spark.read.schema(df.schema).parquet(path)

@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
 import pytest
 
-from ledgerlens.llm import phrases, suffixes
+from ledgerlens.llm import phrases, repeats, suffixes
 
 
 def made_up(rng):
@@ -50,7 +51,6 @@ def brute_bytes(rows, size):
 @pytest.mark.parametrize("seed", [1, 2])
 def test_beside_every_window(spark, monkeypatch, seed):
     monkeypatch.setattr(phrases, "SHARD", 7 if seed == 1 else 5_000)
-    monkeypatch.setattr(suffixes, "SHARD", 7 if seed == 1 else 5_000)
     rows = made_up(random.Random(seed))
     docs = spark.createDataFrame([(*r, 0) for r in rows], "doc_id bigint, text string, start int")
     found = [(r.doc_id, r.n_words, r.n_removed, bytes(r.kept)) for r in phrases.remove_repeated_phrases(docs).collect()]
@@ -67,21 +67,43 @@ def around_one_line(rng):
     return [*rows, *((i + 100, text[40:]) for i, text in rows[:9]), (200, rows[3][1]), (None, rows[4][1]), (201, line)]
 
 
-def test_bytes_around_one_line_are_spread_over_tasks(spark, monkeypatch):
-    monkeypatch.setattr(suffixes, "SHARD", 10)
-
-    def counted(size, judge=suffixes.repeated_starts):
-        def run(snippets):
-            assert len(snippets) < 20, "one task holds all snippets of an anchor"
-            return judge(size)(snippets)
-        return run
-    monkeypatch.setattr(suffixes, "repeated_starts", counted)
+def test_bytes_around_one_line(spark):
     rows = around_one_line(random.Random(3))
     found = [(r.doc_id, r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept))
              for r in suffixes.remove_repeated_bytes(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()]
     assert sorted(found, key=repr) == sorted(brute_bytes(rows, 200), key=repr)
 
 
+def test_bytes_of_edited_copies(spark):
+    """Made-up copies of one text, each changed in a few places, so that repeats begin and end anywhere."""
+    rng = random.Random(4)
+    text = "".join(rng.choice("abcdefgh ") for _ in range(2_000))
+    rows = []
+    for i in range(60):
+        copy = list(text[rng.randint(0, 300):rng.randint(1_500, 2_000)])
+        for _ in range(rng.randint(0, 9)):
+            copy[rng.randrange(len(copy))] = rng.choice("xyz")
+        rows.append((i, "".join(copy)))
+    found = [(r.doc_id, r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept))
+             for r in suffixes.remove_repeated_bytes(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()]
+    assert sorted(found, key=repr) == sorted(brute_bytes(rows, 200), key=repr)
+
+
+def test_stretches_of_a_text_longer_than_a_piece(monkeypatch):
+    monkeypatch.setattr(repeats, "_PIECE", 500)
+    rng = np.random.default_rng(5)
+    # The same made-up passage twice, at different places of different pieces.
+    passage = rng.integers(0, 256, 700, dtype=np.uint8)
+    text = np.concatenate([rng.integers(0, 256, 333, dtype=np.uint8), passage, rng.integers(0, 256, 900, dtype=np.uint8), passage])
+    found = [tuple(row) for piece in repeats.stretches(text, 200, 64) for row in zip(*(c.tolist() for c in piece), strict=True)]
+    assert [start for start, *_ in found] == np.cumsum([0, *(size for _, size, *_ in found)])[:-1].tolist()
+    assert sum(size for _, size, *_ in found) == len(text) - 199
+    by_key = {}
+    for start, size, _, _, key in found:
+        by_key.setdefault(key, set()).add(text[start:start + size + 199].tobytes())
+    assert all(len(texts) == 1 for texts in by_key.values()) and len(by_key) < len(found)
+
+
 def test_phrases_around_one_line_are_spread_over_tasks(spark, monkeypatch):
     monkeypatch.setattr(phrases, "SHARD", 10)
 
