@@ -60,8 +60,8 @@ def _signed(value: int) -> int:
 
 def repeated_windows(snippets: DataFrame, size: int) -> DataFrame:
     """``key``, ``at``, ``count``: runs of windows in each snippet that occur again in any of them."""
-    found = [snippets.where("n > 1").select("key", F.lit(0).cast("long").alias("at"), (F.length("snippet") - (size - 1)).cast("long").alias("count"))]
-    groups = snippets.select("key", F.lit(0).cast("long").alias("low"), F.col("anchor").alias("rank"), "n")
+    found = [snippets.where("n > 1").selectExpr("key", "0L AS at", f"bigint(length(snippet) - {size - 1}) AS count")]
+    groups = snippets.selectExpr("key", "0L AS low", "anchor AS rank", "n")
     before = size
     for width in _WIDTHS:
         by_snippet = groups.groupBy("key").agg(F.collect_list(F.struct("low", "rank", "n")).alias("groups"))
@@ -99,13 +99,14 @@ def remove_repeated_bytes(docs: DataFrame, size: int = REPEAT_BYTES) -> DataFram
     marks = runs.groupBy("row").agg(F.collect_set(F.struct("start", "count")).alias("marks"))
 
     def cut(row: int, doc_id: int, text: bytes, marks: list[dict] | None) -> Iterable[tuple]:
+        if not marks:
+            return [(row, doc_id, len(text), 0, 0, text)]
         edges = np.zeros(len(text) + 1, np.int64)
-        if marks:
-            start = np.array([m["start"] for m in marks])
-            np.add.at(edges, start, 1)
-            np.add.at(edges, start + [m["count"] + size - 1 for m in marks], -1)
+        start = np.array([m["start"] for m in marks])
+        np.add.at(edges, start, 1)
+        np.add.at(edges, start + [m["count"] + size - 1 for m in marks], -1)
         gone = np.cumsum(edges[:-1]) > 0
-        left = text if not gone.any() else np.frombuffer(text, np.uint8)[~gone].tobytes()
+        left = np.frombuffer(text, np.uint8)[~gone].tobytes()
         spans = int((np.diff(gone.astype(np.int8), prepend=0) == 1).sum())
         return [(row, doc_id, len(text), len(text) - len(left), spans, left)]
     return map_rows(with_row_key(docs).join(marks, "row", "left"), cut,
