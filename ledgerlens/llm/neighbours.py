@@ -2,14 +2,17 @@
 
 NN-descent starts from rough neighbour lists and improves them by joins: the
 neighbours of a vector, in either direction, are likely neighbours of each other.
-A query walks the finished graph greedily: it expands the closest vectors found so
-far until a round brings no closer ones.  Equal vectors are one node.
+It goes on until hardly any list changes.  A query then walks the graph greedily: it
+expands the closest vectors found so far until all of these are expanded.  Equal
+vectors are one node.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -17,18 +20,25 @@ from ledgerlens.llm.texts import read_table, stored
 
 #: Neighbours that the graph keeps of each vector.
 DEGREE = 16
-#: Rounds of NN-descent, and of the rough grouping before it.
-ROUNDS, GROUPINGS = 2, 3
-#: Vectors compared with each other in a rough group, about.
-GROUP = 250
-#: Vectors that a query expands in a round, and rounds at most.
-BEAM, STEPS = 60, 10
-
-
-def distance(a: str, b: str) -> Column:
-    """Euclidean distance of two array columns in double precision."""
-    return F.sqrt(F.aggregate(F.zip_with(a, b, lambda x, y: (x.cast("double") - y) * (x.cast("double") - y)),
-                              F.lit(0.0), lambda total, x: total + x))
+#: NN-descent ends once a round renews less than this share of all links.
+SETTLED = 0.02
+#: Rough orders of all vectors, vectors compared with each other in each, and sampled centres at most.
+ORDERS, BLOCK, CENTRES = 3, 8192, 1024
+#: Closest vectors that a query expands.
+BEAM = 200
+#: Single-precision distances that differ by less than this share are taken as equal.
+_NOISE = 1e-5
+#: Groups of neighbours, or rows of a block, compared in one numpy call.
+_TOGETHER = 256
+_LINKS = "a bigint, b bigint, d double"
+_LINK_FIELDS = pa.schema([("a", pa.int64()), ("b", pa.int64()), ("d", pa.float64())])
+
+
+def _measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Euclidean distance of ``v`` and ``w`` in double precision, beside ``a`` and ``b``."""
+    for batch in batches:
+        apart = _matrix(batch.column("v")).astype(np.float64) - _matrix(batch.column("w"))
+        yield _links(batch.column("a"), batch.column("b"), (apart ** 2).sum(1))
 
 
 def usable_vectors(vectors: DataFrame) -> DataFrame:
@@ -38,59 +48,124 @@ def usable_vectors(vectors: DataFrame) -> DataFrame:
         F.col("vec_id").isNotNull() & finite & F.exists("embedding", lambda x: x != 0))
 
 
-def _closest(pairs: DataFrame, keep: int, by: str = "a") -> DataFrame:
-    """The ``keep`` nearest distinct ``b`` of each ``a``."""
-    best = Window.partitionBy(by).orderBy("d", "b")
-    return (pairs.groupBy(by, "b").agg(F.min("d").alias("d")).withColumn("_rank", F.row_number().over(best))
-            .where(F.col("_rank") <= keep).drop("_rank"))
+def _nearest(links: DataFrame, keep: int, by: str = "a", other: str = "b") -> DataFrame:
+    """The ``keep`` nearest links of each ``by``."""
+    best = Window.partitionBy(by).orderBy("d", other)
+    return links.withColumn("_rank", F.row_number().over(best)).where(F.col("_rank") <= keep).drop("_rank")
+
+
+def _matrix(vectors: pa.ListArray) -> np.ndarray:
+    return vectors.flatten().to_numpy(zero_copy_only=False).reshape(len(vectors), -1)
+
 
+def _links(a: np.ndarray | pa.Array, b: np.ndarray | pa.Array, squares: np.ndarray) -> pa.RecordBatch:
+    columns = [c if isinstance(c, pa.Array) else pa.array(c) for c in (a, b, np.sqrt(squares.astype(np.float64)))]
+    return pa.RecordBatch.from_arrays(columns, schema=_LINK_FIELDS)
 
-def _compare_group(frame: pd.DataFrame) -> pd.DataFrame:
-    """Nearest members of a group for each of its members."""
-    points, ids = np.stack(frame["v"].to_numpy()).astype(np.float32), frame["node"].to_numpy()
+
+def _compare_block(ids: np.ndarray, points: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """The nearest members of a block for each of its members."""
     keep = min(DEGREE, len(ids) - 1)
-    if keep < 1:
-        return pd.DataFrame({"a": [], "b": [], "d": []}).astype({"a": "int64", "b": "int64", "d": "float64"})
+    points = points - points.mean(0)
     lengths = (points ** 2).sum(1)
-    apart = np.maximum(lengths[:, None] + lengths - 2 * points @ points.T, 0)
-    np.fill_diagonal(apart, np.inf)
-    near = np.argpartition(apart, keep - 1, axis=1)[:, :keep]
-    return pd.DataFrame({"a": np.repeat(ids, keep), "b": ids[near].ravel(),
-                         "d": np.sqrt(np.take_along_axis(apart, near, 1)).ravel().astype(np.float64)})
+    for first in range(0, len(ids), _TOGETHER):
+        rows = np.arange(first, min(first + _TOGETHER, len(ids)))
+        apart = np.maximum(lengths[rows, None] + lengths - 2 * points[rows] @ points.T, 0)
+        apart[np.arange(len(rows)), rows] = np.inf
+        near = np.argpartition(apart, keep - 1, axis=1)[:, :keep]
+        yield _links(np.repeat(ids[rows], keep), ids[near].ravel(), np.take_along_axis(apart, near, 1).ravel())
+
+
+def _compare_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Compare every ``BLOCK`` consecutive vectors (``node``, ``v``) with each other; the last block is up to twice as large."""
+    ids, points = np.zeros(0, np.int64), None
+    for batch in batches:
+        if not len(batch):
+            continue
+        ids = np.concatenate([ids, batch.column("node").to_numpy()])
+        more = _matrix(batch.column("v"))
+        points = more if points is None else np.concatenate([points, more])
+        while len(ids) >= 2 * BLOCK:
+            yield from _compare_block(ids[:BLOCK], points[:BLOCK])
+            ids, points = ids[BLOCK:], points[BLOCK:]
+    if len(ids) > 1:
+        yield from _compare_block(ids, points)
+
+
+def _compare_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Links between members of a group that are closer than the farthest neighbour a member has.
+
+    Pairs of which neither member is new to the group were compared before.
+    """
+    for batch in batches:
+        groups = batch.column(0)
+        sizes = groups.value_lengths().to_numpy()
+        nodes, vectors, far, new = groups.flatten().flatten()
+        nodes, points, far, new = nodes.to_numpy(), _matrix(vectors), far.to_numpy(), new.to_numpy(zero_copy_only=False)
+        starts = np.cumsum(sizes) - sizes
+        for first in range(0, len(sizes), _TOGETHER):
+            size, start = sizes[first:first + _TOGETHER], starts[first:first + _TOGETHER]
+            place = np.arange(size.max())
+            there = place < size[:, None]
+            at = np.where(there, start[:, None] + place, start[:, None])
+            v = points[at] - points[start][:, None]
+            lengths = (v ** 2).sum(2)
+            apart = np.maximum(lengths[:, :, None] + lengths[:, None] - 2 * v @ v.transpose(0, 2, 1), 0)
+            wanted = apart < (far[at] ** 2 * (1 - _NOISE))[:, :, None]
+            wanted &= there[:, :, None] & there[:, None] & (new[at][:, :, None] | new[at][:, None])
+            wanted &= place[:, None] != place
+            group, i, j = np.nonzero(wanted)
+            yield _links(nodes[at[group, i]], nodes[at[group, j]], apart[group, i, j])
+
+
+def _rough_links(nodes: DataFrame, size: int, order: int) -> DataFrame:
+    """Links between vectors that lie together when sorted by their two nearest centres.
+
+    Centres are a sample of at most ``CENTRES`` vectors.  Blocks are cut by number, so
+    no crowded region makes a large one.
+    """
+    sample = nodes.orderBy(F.xxhash64("node", F.lit(order))).limit(min(CENTRES, 2 + 4 * size // BLOCK)).select("v").collect()
+    centres = np.array([r.v for r in sample], dtype=np.float32)
+
+    def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            apart = (centres ** 2).sum(1) - 2 * _matrix(batch.column("v")) @ centres.T
+            first, second = np.argpartition(apart, 1, axis=1)[:, :2].T
+            yield batch.append_column("place", pa.array(first.astype(np.int64) * len(centres) + second))
+    placed = nodes.mapInArrow(assign, "node bigint, v array<float>, place bigint")
+    tasks = min(10_000, max(1, size // BLOCK))
+    return placed.repartitionByRange(tasks, "place", "node").sortWithinPartitions("place", "node").mapInArrow(_compare_blocks, _LINKS)
+
+
+def _around(graph: DataFrame) -> DataFrame:
+    """``a``, ``b``, ``new``: links in both directions; of very many incoming ones the nearest."""
+    incoming = _nearest(graph, DEGREE, "b", "a").select(F.col("b").alias("a"), F.col("a").alias("b"), "new")
+    return graph.select("a", "b", "new").union(incoming).groupBy("a", "b").agg(F.max("new").alias("new"))
 
 
 def neighbour_graph(nodes: DataFrame) -> DataFrame:
-    """``a``, ``b``, ``d``: near neighbours of every node (``node``, ``v``)."""
+    """``a``, ``b``, ``d``, ``new``: near neighbours of every node (``node``, ``v``), by NN-descent until it settles."""
     size = nodes.count()
     if size < 2:
-        return nodes.sparkSession.createDataFrame([], "a bigint, b bigint, d double")
-    rough = []
-    for grouping in range(GROUPINGS):
-        centres = nodes.orderBy(F.xxhash64("node", F.lit(grouping))).limit(min(256, max(1, size // GROUP))).select("v").collect()
-        matrix = np.stack([np.array(r.v, dtype=np.float32) for r in centres])
-        # Beyond 256 centres a group is divided further at random.
-        parts = max(1, size // (GROUP * len(matrix)))
-
-        def assign(frames, matrix=matrix, parts=parts, grouping=grouping):
-            for frame in frames:
-                points = np.stack(frame["v"].to_numpy()).astype(np.float32)
-                nearest = ((matrix ** 2).sum(1) - 2 * points @ matrix.T).argmin(1)
-                frame["part"] = (nearest * parts + (frame["node"] * 2654435761 + grouping) % 2**32 // 7 % parts).astype("int64")
-                yield frame
-        rough.append(nodes.mapInPandas(assign, "node bigint, v array<float>, part bigint")
-                     .groupBy("part").applyInPandas(_compare_group, "a bigint, b bigint, d double"))
-    pairs = rough[0]
-    for more in rough[1:]:
-        pairs = pairs.union(more)
-    graph = stored(_closest(pairs, DEGREE), "graph")
-    for _ in range(ROUNDS):
-        # Both directions of a link; of very many incoming ones the nearest suffice here.
-        incoming = _closest(graph.select(F.col("b").alias("a"), F.col("a").alias("b"), "d"), DEGREE)
-        around = graph.union(incoming).select("a", "b").distinct()
-        members = around.join(nodes, F.col("b") == F.col("node")).select(F.col("a").alias("part"), "node", "v")
-        found = members.groupBy("part").applyInPandas(_compare_group, "a bigint, b bigint, d double")
-        graph = stored(_closest(graph.union(found), DEGREE), "graph")
-    return graph
+        return nodes.sparkSession.createDataFrame([], f"{_LINKS}, new boolean")
+    pairs = _rough_links(nodes, size, 0)
+    for order in range(1, ORDERS):
+        pairs = pairs.union(_rough_links(nodes, size, order))
+    graph = stored(_nearest(pairs.groupBy("a", "b").agg(F.min("d").alias("d"), F.lit(True).alias("new")), DEGREE), "graph")
+    while True:
+        around = stored(_around(graph), "around")
+        renewed = around.where("new").select("a").distinct()
+        reach = graph.groupBy(F.col("a").alias("node")).agg(F.when(F.count("*") == DEGREE, F.max("d")).alias("far"))
+        points = nodes.join(reach, "node", "left").select(
+            F.col("node").alias("b"), "v", F.coalesce("far", F.lit(float("inf"))).alias("far"))
+        groups = around.join(renewed, "a", "left_semi").join(points, "b").groupBy("a").agg(
+            F.collect_list(F.struct(F.col("b").alias("node"), "v", "far", "new")).alias("members"))
+        found = groups.select("members").mapInArrow(_compare_groups, _LINKS)
+        known = graph.withColumn("new", F.lit(False)).union(found.withColumn("new", F.lit(True)))
+        merged = known.groupBy("a", "b").agg(F.min("d").alias("d"), F.min("new").alias("new"))
+        graph = stored(_nearest(merged, DEGREE), "graph")
+        if graph.where("new").count() <= SETTLED * DEGREE * size:
+            return graph
 
 
 def nearest_neighbours(vectors: DataFrame, queries: Column, k: int = 10) -> DataFrame:
@@ -105,29 +180,21 @@ def nearest_neighbours(vectors: DataFrame, queries: Column, k: int = 10) -> Data
     first = usable.withColumn("copy", F.row_number().over(same)).where(F.col("copy") <= k + 1)
     copies = stored(first.groupBy("embedding").agg(F.min("vec_id").alias("node"), F.collect_list("vec_id").alias("ids")), "vectors")
     nodes = copies.select("node", F.col("embedding").cast("array<float>").alias("v"))
-    graph = neighbour_graph(nodes)
-    links = stored(graph.select("a", "b").union(graph.select("b", "a")).distinct(), "links")
+    links = stored(_around(neighbour_graph(nodes)).select("a", "b"), "links")
     asked = usable.where(queries).select(F.col("vec_id").alias("query_id"), "embedding")
     asked = stored(asked.join(copies.select("embedding", "node"), "embedding"), "queries")
-    seen = stored(asked.select("query_id", F.col("node").alias("b"), F.lit(0.0).alias("d"), F.lit(False).alias("expanded")), "seen")
-    closest = None
-    for _ in range(STEPS):
-        order = Window.partitionBy("query_id").orderBy("d", "b")
-        open_ = seen.where("NOT expanded").withColumn("n", F.row_number().over(order)).where(F.col("n") <= BEAM)
-        open_ = open_.select("query_id", F.col("b").alias("a"))
-        reached = open_.join(links, "a").select("query_id", "b").distinct().join(seen, ["query_id", "b"], "left_anti")
-        measured = (reached.join(copies.select(F.col("node").alias("b"), F.col("embedding").alias("w")), "b")
-                    .join(asked.select("query_id", "embedding"), "query_id")
-                    .select("query_id", "b", distance("embedding", "w").alias("d"), F.lit(False).alias("expanded")))
-        done = open_.select("query_id", F.col("a").alias("b"), F.lit(True).alias("now"))
-        seen = stored(seen.join(done, ["query_id", "b"], "left")
-                      .select("query_id", "b", "d", (F.col("expanded") | F.coalesce("now", F.lit(False))).alias("expanded"))
-                      .union(measured), "seen")
-        best = seen.withColumn("n", F.row_number().over(order)).where(F.col("n") <= k + 1)
-        before, closest = closest, best.agg(F.count("*"), F.sum("d")).first()
-        if before == closest:
-            break
-    found = (seen.join(copies.select(F.col("node").alias("b"), F.explode("ids").alias("vec_id")), "b")
+    targets = copies.select(F.col("node").alias("b"), F.col("embedding").alias("w"))
+    order = Window.partitionBy("query_id").orderBy("d", "b")
+    # Only the closest vectors found are kept: one that is crowded out can't come back.
+    closest = stored(asked.select("query_id", F.col("node").alias("b"), F.lit(0.0).alias("d"), F.lit(False).alias("expanded")), "closest")
+    while not closest.where("NOT expanded").isEmpty():
+        reached = (closest.where("NOT expanded").select("query_id", F.col("b").alias("a")).join(links, "a")
+                   .select("query_id", "b").distinct().join(closest, ["query_id", "b"], "left_anti"))
+        measured = reached.join(targets, "b").join(asked.select("query_id", "embedding"), "query_id").select(
+            F.col("query_id").alias("a"), "b", F.col("embedding").alias("v"), "w").mapInArrow(_measure, _LINKS)
+        ranked = closest.withColumn("expanded", F.lit(True)).union(measured.withColumn("expanded", F.lit(False))).withColumn("n", F.row_number().over(order))
+        closest = stored(ranked.where(F.col("n") <= max(BEAM, 2 * k)).drop("n"), "closest")
+    found = (closest.join(copies.select(F.col("node").alias("b"), F.explode("ids").alias("vec_id")), "b")
              .where("vec_id <> query_id"))
     ranked = found.withColumn("rank", F.row_number().over(Window.partitionBy("query_id").orderBy("d", "vec_id")))
     return ranked.where(F.col("rank") <= k).select("query_id", "rank", "vec_id", F.col("d").alias("score"))

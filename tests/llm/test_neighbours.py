@@ -33,3 +33,20 @@ def test_few_vectors(spark):
     assert neighbours.nearest_neighbours(spark.createDataFrame([], schema), F.lit(True)).count() == 0
     two = spark.createDataFrame([(1, [1.0, 0.0]), (2, [1.0, 1.0])], schema)
     assert [(r.query_id, r.vec_id) for r in neighbours.nearest_neighbours(two, F.col("vec_id") == 1).collect()] == [(1, 2)]
+
+
+def test_rough_lists_are_improved_until_they_settle(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "BLOCK", 100)
+    points = np.random.default_rng(5).normal(size=(3000, 8)).astype(np.float32)
+    nodes = spark.createDataFrame([(i, p.tolist()) for i, p in enumerate(points)], "node bigint, v array<float>")
+    apart = ((points[:, None] - points) ** 2).sum(2)
+    near = {(a, b) for a, row in enumerate(np.argsort(apart, axis=1)[:, 1:11]) for b in row}
+    rough = {(r.a, r.b) for r in neighbours._rough_links(nodes, 3000, 0).collect()}
+    graph = {(r.a, r.b) for r in neighbours.neighbour_graph(nodes).collect()}
+    assert len(graph) == 3000 * neighbours.DEGREE
+    assert len(near & rough) < 0.7 * len(near) and len(near & graph) > 0.95 * len(near)
+
+
+def test_equal_distances_settle(spark):
+    nodes = spark.createDataFrame([(i, [float(i == j) for j in range(60)]) for i in range(60)], "node bigint, v array<float>")
+    assert neighbours.neighbour_graph(nodes).count() == 60 * neighbours.DEGREE
