@@ -8,9 +8,9 @@ it carries again, so the final table holds one row per key, as stored.
 Consecutive pending deliveries are applied together: for every key the row of the
 latest delivery in the group wins, which is the state that applying them one
 by one would leave.  Each group is one merge into a ``KeyedTable`` and is
-committed with the days it covers and a fingerprint of each day's keys, so a
+committed with the days it covers and a fingerprint of each day's rows, so a
 restarted run skips the days already applied and applies a day again when more of
-its rows have arrived; such late rows never replace those of later days.  The list
+its rows have arrived or some were corrected; such late rows never replace those of later days.  The list
 of delivery days is one row per calendar day, a size bound set by the extract's
 time span rather than by its row count.
 """
@@ -35,10 +35,10 @@ DELIVERIES_PER_MERGE: int | None = None
 _DAY = "_delivery_day"
 
 
-def delivery_days(rows: DataFrame, stamp: str, keys: list[str]) -> dict[dt.date, str]:
+def delivery_days(rows: DataFrame, stamp: str) -> dict[dt.date, str]:
     """The calendar days that carry a delivery, in order, with the tag of each one's rows."""
     days = (rows.where(F.col(stamp).isNotNull()).groupBy(F.to_date(stamp).alias(_DAY))
-            .agg(F.count(F.lit(1)).alias("n"), F.bit_xor(F.xxhash64(stamp, *keys)).alias("h")).collect())
+            .agg(F.count(F.lit(1)).alias("n"), F.bit_xor(F.xxhash64(*rows.columns)).alias("h")).collect())
     return {r[_DAY]: f"{r[_DAY].isoformat()} {r.n} {r.h}" for r in sorted(days, key=lambda r: r[_DAY])}
 
 
@@ -65,7 +65,7 @@ def merge_deliveries(rows: DataFrame, stamp: str, table: KeyedTable,
     day.
     """
     done = set(table.committed_tags())
-    tags = delivery_days(rows, stamp, table.keys)
+    tags = delivery_days(rows, stamp)
     pending = [day for day, tag in tags.items() if tag not in done]
     newest = max((tag[:10] for tag in done), default="")
     step = per_merge or max(len(pending), 1)

@@ -111,3 +111,7 @@ def test_rows_that_arrive_late_are_merged_without_replacing_later_ones(spark, ta
     version = upsert.ledger_table(spark, target).version()
     upsert.upsert_ledger(spark, folder, target)
     assert upsert.ledger_table(spark, target).version() == version
+    # A made-up correction under the same stamp and key.
+    late[0] = line("a", "7", 1, 9)
+    found = upsert.upsert_ledger(spark, tables({"ledger_lines": late}), target)
+    assert sorted((r.pkey, int(r.amount)) for r in found.collect()) == [("a", 7), ("b", 2), ("c", 3)]
