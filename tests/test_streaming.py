@@ -7,6 +7,7 @@ from decimal import Decimal
 
 from pyspark.sql import SparkSession
 
+from ledgerlens.operators.keyed_table import KeyedTable
 from ledgerlens.sources.tables import SCHEMAS
 from ledgerlens.streaming import running
 
@@ -67,3 +68,15 @@ def test_phase_costs_count_redelivered_postings_once(spark, tmp_path):
     final = running.phase_costs(spark, f"{landing}/ledger/*", f"{landing}/labor/*", work)
     assert sorted((r.wbs2, r.materials, r.total) for r in final.collect()) == [
         ("010", Decimal("11.0000"), Decimal("11.0000")), ("020", None, Decimal("4.0000"))]
+
+
+def test_phase_totals_are_written_once_for_all_waiting_files(spark, tmp_path):
+    landing, work, when = str(tmp_path / "landing"), str(tmp_path / "work"), dt.datetime(2024, 5, 1)
+    for n in range(3):
+        _land(spark, [{"pkey": f"a{n}", "ledger": "AP", "wbs1": "P-1", "wbs2": "010", "amount": Decimal(n),
+                       "project_cost": "Y", "posted_at": when}], "ledger_lines", f"{landing}/ledger/{n}")
+    _land(spark, [], "labor", f"{landing}/labor/0")
+    final = running.phase_costs(spark, f"{landing}/ledger/*", f"{landing}/labor/*", work, max_files_per_trigger=1)
+    assert [tuple(r) for r in final.collect()] == [("P-1", "010", Decimal("3.0000"), Decimal("3.0000"))]
+    table = KeyedTable(spark, f"{work}/table", ["wbs1", "wbs2"], running.PHASE_COST_SCHEMA)
+    assert table.version() == 1
