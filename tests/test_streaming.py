@@ -9,7 +9,7 @@ from pyspark.sql import SparkSession
 
 from ledgerlens.operators.keyed_table import KeyedTable
 from ledgerlens.sources.tables import SCHEMAS
-from ledgerlens.streaming import running
+from ledgerlens.streaming import reports, running
 
 
 def _receipt(seq, project, amount, day, account="111.00"):
@@ -80,3 +80,14 @@ def test_phase_totals_are_written_once_for_all_waiting_files(spark, tmp_path):
     assert [tuple(r) for r in final.collect()] == [("P-1", "010", Decimal("3.0000"), Decimal("3.0000"))]
     table = KeyedTable(spark, f"{work}/table", ["wbs1", "wbs2"], running.PHASE_COST_SCHEMA)
     assert table.version() == 1
+
+
+def test_tracking_rows_named_by_few_records_are_not_shuffled(spark, tmp_path):
+    spark.range(1000).selectExpr("concat('P-', id) AS project_number", "'010' AS phase_name", "id AS amount").write.parquet(str(tmp_path / "t"))
+    names = spark.createDataFrame([("P-7", "010"), ("P-8", "020"), ("P-9", "010")], "wbs1 string, wbs2 string").persist()
+    names.count()
+    found = reports.named_rows(spark.read.parquet(str(tmp_path / "t")), names)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
+    assert sorted(r.amount for r in found.collect()) == [7, 9]
+    names.unpersist()
