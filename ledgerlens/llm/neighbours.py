@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.llm.texts import read_table, stored
+from ledgerlens.operators.ordinal import with_ordinal
 
 #: Neighbours that the graph keeps of each vector.
 DEGREE = 16
@@ -34,11 +35,10 @@ _LINKS = "a bigint, b bigint, d double"
 _LINK_FIELDS = pa.schema([("a", pa.int64()), ("b", pa.int64()), ("d", pa.float64())])
 
 
-def _measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Euclidean distance of ``v`` and ``w`` in double precision, beside ``a`` and ``b``."""
-    for batch in batches:
-        apart = _matrix(batch.column("v")).astype(np.float64) - _matrix(batch.column("w"))
-        yield _links(batch.column("a"), batch.column("b"), (apart ** 2).sum(1))
+def _distance(v: str, w: str) -> Column:
+    """Euclidean distance in double precision."""
+    squares = F.zip_with(v, w, lambda x, y: (x.cast("double") - y) * (x.cast("double") - y))
+    return F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, square: total + square))
 
 
 def usable_vectors(vectors: DataFrame) -> DataFrame:
@@ -63,9 +63,12 @@ def _links(a: np.ndarray | pa.Array, b: np.ndarray | pa.Array, squares: np.ndarr
     return pa.RecordBatch.from_arrays(columns, schema=_LINK_FIELDS)
 
 
-def _compare_block(ids: np.ndarray, points: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """The nearest members of a block for each of its members."""
-    keep = min(DEGREE, len(ids) - 1)
+def _compare_block(block: pa.Table) -> pa.Table:
+    """The nearest members of a block (``node``, ``v``) for each of its members."""
+    ids, points = block["node"].to_numpy(), _matrix(block["v"].combine_chunks())
+    keep, found = min(DEGREE, len(ids) - 1), []
+    if not keep:
+        return _LINK_FIELDS.empty_table()
     points = points - points.mean(0)
     lengths = (points ** 2).sum(1)
     for first in range(0, len(ids), _TOGETHER):
@@ -73,23 +76,8 @@ def _compare_block(ids: np.ndarray, points: np.ndarray) -> Iterator[pa.RecordBat
         apart = np.maximum(lengths[rows, None] + lengths - 2 * points[rows] @ points.T, 0)
         apart[np.arange(len(rows)), rows] = np.inf
         near = np.argpartition(apart, keep - 1, axis=1)[:, :keep]
-        yield _links(np.repeat(ids[rows], keep), ids[near].ravel(), np.take_along_axis(apart, near, 1).ravel())
-
-
-def _compare_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Compare every ``BLOCK`` consecutive vectors (``node``, ``v``) with each other; the last block is up to twice as large."""
-    ids, points = np.zeros(0, np.int64), None
-    for batch in batches:
-        if not len(batch):
-            continue
-        ids = np.concatenate([ids, batch.column("node").to_numpy()])
-        more = _matrix(batch.column("v"))
-        points = more if points is None else np.concatenate([points, more])
-        while len(ids) >= 2 * BLOCK:
-            yield from _compare_block(ids[:BLOCK], points[:BLOCK])
-            ids, points = ids[BLOCK:], points[BLOCK:]
-    if len(ids) > 1:
-        yield from _compare_block(ids, points)
+        found.append(_links(np.repeat(ids[rows], keep), ids[near].ravel(), np.take_along_axis(apart, near, 1).ravel()))
+    return pa.Table.from_batches(found)
 
 
 def _compare_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -121,8 +109,9 @@ def _compare_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 def _rough_links(nodes: DataFrame, size: int, order: int) -> DataFrame:
     """Links between vectors that lie together when sorted by their two nearest centres.
 
-    Centres are a sample of at most ``CENTRES`` vectors.  Blocks are cut by number, so
-    no crowded region makes a large one.
+    Centres are a sample of at most ``CENTRES`` vectors.  Every ``BLOCK`` consecutive vectors
+    are compared with each other, however Spark deals them out; the last block is up to twice
+    as large.  Blocks are cut by number, so no crowded region makes a large one.
     """
     sample = nodes.orderBy(F.xxhash64("node", F.lit(order))).limit(min(CENTRES, 2 + 4 * size // BLOCK)).select("v").collect()
     centres = np.array([r.v for r in sample], dtype=np.float32)
@@ -133,8 +122,9 @@ def _rough_links(nodes: DataFrame, size: int, order: int) -> DataFrame:
             first, second = np.argpartition(apart, 1, axis=1)[:, :2].T
             yield batch.append_column("place", pa.array(first.astype(np.int64) * len(centres) + second))
     placed = nodes.mapInArrow(assign, "node bigint, v array<float>, place bigint")
-    tasks = min(10_000, max(1, size // BLOCK))
-    return placed.repartitionByRange(tasks, "place", "node").sortWithinPartitions("place", "node").mapInArrow(_compare_blocks, _LINKS)
+    block = F.least(F.floor(F.col("number") / BLOCK), F.lit(max(0, size // BLOCK - 1)))
+    numbered = with_ordinal(placed, ["place", "node"], "number").select(block.alias("block"), "node", "v")
+    return numbered.groupBy("block").applyInArrow(_compare_block, _LINKS)
 
 
 def _around(graph: DataFrame) -> DataFrame:
@@ -180,20 +170,28 @@ def nearest_neighbours(vectors: DataFrame, queries: Column, k: int = 10) -> Data
     first = usable.withColumn("copy", F.row_number().over(same)).where(F.col("copy") <= k + 1)
     copies = stored(first.groupBy("embedding").agg(F.min("vec_id").alias("node"), F.collect_list("vec_id").alias("ids")), "vectors")
     nodes = copies.select("node", F.col("embedding").cast("array<float>").alias("v"))
-    links = stored(_around(neighbour_graph(nodes)).select("a", "b"), "links")
+    near = _around(neighbour_graph(nodes)).groupBy(F.col("a").alias("node")).agg(F.collect_list("b").alias("near"))
+    graph = stored(copies.join(near, "node", "left").select(
+        "node", F.col("embedding").alias("w"), F.coalesce("near", F.array().cast("array<bigint>")).alias("near")), "graph")
     asked = usable.where(queries).select(F.col("vec_id").alias("query_id"), "embedding")
-    asked = stored(asked.join(copies.select("embedding", "node"), "embedding"), "queries")
-    targets = copies.select(F.col("node").alias("b"), F.col("embedding").alias("w"))
-    order = Window.partitionBy("query_id").orderBy("d", "b")
-    # Only the closest vectors found are kept: one that is crowded out can't come back.
-    closest = stored(asked.select("query_id", F.col("node").alias("b"), F.lit(0.0).alias("d"), F.lit(False).alias("expanded")), "closest")
-    while not closest.where("NOT expanded").isEmpty():
-        reached = (closest.where("NOT expanded").select("query_id", F.col("b").alias("a")).join(links, "a")
-                   .select("query_id", "b").distinct().join(closest, ["query_id", "b"], "left_anti"))
-        measured = reached.join(targets, "b").join(asked.select("query_id", "embedding"), "query_id").select(
-            F.col("query_id").alias("a"), "b", F.col("embedding").alias("v"), "w").mapInArrow(_measure, _LINKS)
-        ranked = closest.withColumn("expanded", F.lit(True)).union(measured.withColumn("expanded", F.lit(False))).withColumn("n", F.row_number().over(order))
-        closest = stored(ranked.where(F.col("n") <= max(BEAM, 2 * k)).drop("n"), "closest")
+    none = F.array().cast("array<struct<d:double,node:bigint,near:array<bigint>>>")
+    walk = stored(asked.join(copies.select("embedding", "node"), "embedding").select(
+        "query_id", F.col("embedding").alias("v"), none.alias("closest"), F.array("node").alias("reached")), "walk")
+    # A vector is measured and its neighbours are fetched at once; they are null once it is expanded.
+    while not walk.where("size(reached) > 0").isEmpty():
+        # What a query has reached is many times as large as its stored row, so it must not be broadcast.
+        measured = walk.select("query_id", "v", F.explode("reached").alias("node")).join(graph.hint("merge"), "node").select(
+            "query_id", F.lit(None).cast(walk.schema["v"].dataType).alias("v"),
+            F.array(F.struct(_distance("v", "w").alias("d"), "node", "near")).alias("closest"))
+        # Only the closest vectors found are kept: one that is crowded out can't come back.
+        merged = walk.select("query_id", "v", "closest").union(measured).groupBy("query_id").agg(
+            F.first("v", ignorenulls=True).alias("v"),
+            F.slice(F.sort_array(F.flatten(F.collect_list("closest"))), 1, max(BEAM, 2 * k)).alias("closest"))
+        expanded = F.filter("closest", lambda c: c["near"].isNotNull())
+        reached = F.array_except(F.flatten(F.transform(expanded, lambda c: c["near"])), F.col("closest.node"))
+        done = F.transform("closest", lambda c: c.withField("near", F.lit(None).cast("array<bigint>")))
+        walk = stored(merged.select("query_id", "v", done.alias("closest"), reached.alias("reached")), "walk")
+    closest = walk.select("query_id", F.inline("closest")).select("query_id", F.col("node").alias("b"), "d")
     found = (closest.join(copies.select(F.col("node").alias("b"), F.explode("ids").alias("vec_id")), "b")
              .where("vec_id <> query_id"))
     ranked = found.withColumn("rank", F.row_number().over(Window.partitionBy("query_id").orderBy("d", "vec_id")))

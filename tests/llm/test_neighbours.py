@@ -50,3 +50,17 @@ def test_rough_lists_are_improved_until_they_settle(spark, monkeypatch):
 def test_equal_distances_settle(spark):
     nodes = spark.createDataFrame([(i, [float(i == j) for j in range(60)]) for i in range(60)], "node bigint, v array<float>")
     assert neighbours.neighbour_graph(nodes).count() == 60 * neighbours.DEGREE
+
+
+def test_rough_links_do_not_depend_on_the_number_of_partitions(spark):
+    points = np.random.default_rng(7).normal(size=(600, 8)).astype(np.float32)
+    nodes = spark.createDataFrame([(i, p.tolist()) for i, p in enumerate(points)], "node bigint, v array<float>")
+    best = {(a, b) for a, row in enumerate(np.argsort(((points[:, None] - points) ** 2).sum(2), axis=1)[:, 1:neighbours.DEGREE + 1]) for b in row}
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "40")
+    try:
+        with_many = {(r.a, r.b) for r in neighbours._rough_links(nodes.repartition(40), 600, 0).collect()}
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    # All 600 vectors make one block, so each is compared with every other.
+    assert with_many == best
