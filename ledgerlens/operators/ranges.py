@@ -14,6 +14,8 @@ from ledgerlens.session import scratch_path
 from ledgerlens.sinks import write_table
 
 _RANGE = "_range"
+#: Rows that a task sorts for running totals, about; more rows make more tasks, not larger ones.
+ROWS_PER_TASK = 250_000
 
 
 def _in_ranges(df: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
@@ -34,10 +36,12 @@ def running_total(df: DataFrame, keys: list[str], order: list[str], value: str,
     amount = F.coalesce(value, F.lit(0).cast(df.schema[value].dataType))
     before = Window.partitionBy(*keys).orderBy(_RANGE).rowsBetween(Window.unboundedPreceding, -1)
     offsets = (rows.groupBy(*keys, _RANGE).agg(F.sum(amount).alias("_sum"))
-               .select(*keys, _RANGE, F.coalesce(F.sum("_sum").over(before), F.lit(0)).alias("_offset")))
-    inside = Window.partitionBy(*keys, _RANGE).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    return (rows.join(offsets, [*keys, _RANGE])
-            .select(*df.columns, (F.col("_offset") + F.sum(amount).over(inside)).alias(name)))
+               .select(*keys, _RANGE, F.coalesce(F.sum("_sum").over(before), F.lit(0)).alias("_amount"), F.lit(False).alias("_own")))
+    # What the ranges before add up to stands as one more row at the head of each range, so rows are sorted once.
+    lines = rows.select("*", amount.alias("_amount"), F.lit(True).alias("_own")).unionByName(offsets, allowMissingColumns=True)
+    dealt = lines.repartition(1 + rows.count() // ROWS_PER_TASK, *keys, _RANGE)
+    inside = Window.partitionBy(*keys, _RANGE).orderBy("_own", *order).rowsBetween(Window.unboundedPreceding, 0)
+    return dealt.withColumn(name, F.sum("_amount").over(inside)).where("_own").select(*df.columns, name)
 
 
 def with_previous(df: DataFrame, keys: list[str], order: list[str], name: str) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from ledgerlens.operators import ranges
 from ledgerlens.operators.ranges import running_total, with_previous
 from ledgerlens.plans import growth, payments, statements
 from ledgerlens.sinks import write_csv
@@ -27,6 +28,14 @@ def test_one_huge_key_is_spread(spark):
     assert before.exceptAll(rows.withColumn("before", F.lag(F.struct("at", "id")).over(window))).isEmpty()
 
 
+def test_more_rows_make_more_tasks_not_larger_ones(spark, monkeypatch):
+    monkeypatch.setattr(ranges, "ROWS_PER_TASK", 500)
+    rows = spark.range(20_000).select((F.col("id") % 1000).alias("k"), "id", F.lit(1).alias("v"))
+    found = running_total(rows, ["k"], ["id"], "v", "total")
+    tasks = found.groupBy(F.spark_partition_id().alias("task")).agg(F.count("total").alias("rows")).collect()
+    assert sum(t.rows for t in tasks) == 20_000 and max(t.rows for t in tasks) < 1500
+
+
 def posting(pkey, amount, day, ledger="AP", wbs1="P-1", cost="Y"):
     return {"pkey": pkey, "ledger": ledger, "wbs1": wbs1, "wbs2": "1", "amount": amount and Decimal(amount), "project_cost": cost,
             "trans_date": dt.datetime(2024, 1, 1) + dt.timedelta(days=day)}
