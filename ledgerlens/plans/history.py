@@ -25,6 +25,7 @@ from ledgerlens.functions.codes import (
 )
 from ledgerlens.operators.append_table import AppendTable
 from ledgerlens.operators.dedupe import greatest_per_key, union_all
+from ledgerlens.operators.ranges import ROWS_PER_TASK
 from ledgerlens.session import scratch_path
 from ledgerlens.sinks import write_table
 from ledgerlens.sources.accounts import Sources
@@ -49,6 +50,11 @@ def _seen_by(stamp: str, runs: list[dt.date]) -> Column:
     return F.greatest(F.add_months(month_start(stamp), 1), F.lit(runs[0]))
 
 
+def _tasks(src: Sources, runs: list[dt.date]) -> int:
+    """Tasks for the figures of all phases and runs: with more of them come more tasks, not larger ones."""
+    return 1 + src.raw("projects", ["wbs1"]).count() * len(runs) // ROWS_PER_TASK
+
+
 def _sums_by_run(src: Sources, runs: list[dt.date]) -> DataFrame:
     """What each run adds to the figures of every phase, receivables still signed."""
     end = instant(dt.datetime.combine(runs[-1], dt.time()))
@@ -83,7 +89,7 @@ def _sums_by_run(src: Sources, runs: list[dt.date]) -> DataFrame:
         by_phase.join(phases, PHASE, "left_semi").select(*columns, *own, *(none.alias(c) for c in shared)),
         by_project.join(phases, "wbs1").select(*columns, *(none.alias(c) for c in own), *shared),
         phases.select(*PHASE, F.lit(runs[0]).alias("run"), *(none.alias(c) for c in FIGURES)),
-    ]).groupBy(*columns).agg(*(F.sum(c).alias(c) for c in FIGURES))
+    ]).repartition(_tasks(src, runs), *PHASE).groupBy(*columns).agg(*(F.sum(c).alias(c) for c in FIGURES))
 
 
 def changed_figures(src: Sources, runs: list[dt.date], published: DataFrame) -> DataFrame:
@@ -99,7 +105,7 @@ def changed_figures(src: Sources, runs: list[dt.date], published: DataFrame) ->
     latest = greatest_per_key(published, PHASE, ["valid_from"]).withColumn("new", F.lit(False))
     figures = F.struct(*FIGURES)
     before = F.lag(figures).over(Window.partitionBy(*PHASE).orderBy("valid_from"))
-    return (latest.unionByName(found).withColumn("before", before)
+    return (latest.unionByName(found).repartition(_tasks(src, runs), *PHASE).withColumn("before", before)
             .where(F.col("new") & (F.col("before").isNull() | ~figures.eqNullSafe(F.col("before"))))
             .select(*CHANGES_SCHEMA.names))
 

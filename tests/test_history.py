@@ -5,6 +5,8 @@ from __future__ import annotations
 import datetime as dt
 from decimal import Decimal
 
+from pyspark.sql import functions as F
+
 from ledgerlens.plans import history
 from ledgerlens.sources.accounts import Sources
 
@@ -75,3 +77,11 @@ def test_upper_codes(spark, tables, tmp_path):
     assert ("ABC-1", "02", 3, 100, "2023-06-01", None) in spans(found)
     listed = Sources(spark, tables(ROWS), projects=["abc-1"], upper_codes=True)
     assert listed.table("ledger_lines").count() == 7
+
+
+def test_more_phases_make_more_tasks_not_larger_ones(spark, tables, monkeypatch):
+    monkeypatch.setattr(history, "ROWS_PER_TASK", 50)
+    folder = tables({"projects": [{"wbs1": f"P-{i}", "wbs2": "01"} for i in range(2000)]})
+    found = history.changed_figures(Sources(spark, folder), [dt.date(2023, 2, 1)], spark.createDataFrame([], history.CHANGES_SCHEMA))
+    tasks = found.groupBy(F.spark_partition_id().alias("task")).agg(F.count("valid_from").alias("rows")).collect()
+    assert sum(t.rows for t in tasks) == 2000 and max(t.rows for t in tasks) < 150
